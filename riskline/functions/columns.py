@@ -75,17 +75,19 @@ def utilisation() -> Column:
 def row_sample_std(columns: Iterable[Column]) -> Column:
     """Sample standard deviation across columns of one row, skipping NULLs.
 
-    NULL when fewer than two values are present.
+    NULL when fewer than two values are present. The values are gathered
+    into one array and reduced with higher-order functions, so each input
+    column is referenced once.
     """
-    cols = list(columns)
-    n = sum((c.isNotNull().cast("double") for c in cols), F.lit(0.0))
-    total = sum((F.coalesce(c, F.lit(0.0)) for c in cols), F.lit(0.0))
-    mean = safe_div(total, n)
-    squares = sum(
-        (F.when(c.isNotNull(), (c - mean) * (c - mean)).otherwise(F.lit(0.0)) for c in cols),
-        F.lit(0.0),
-    )
-    return F.when(n >= 2, F.sqrt(safe_div(squares, n - 1)))
+    present = F.filter(F.array(*columns), lambda x: x.isNotNull())
+
+    def deviation(values: Column) -> Column:
+        n = F.size(values).cast("double")
+        mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
+        squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+        return F.when(n >= 2, F.sqrt(squares / (n - 1)))
+
+    return F.get(F.transform(F.array(present), deviation), 0)
 
 
 def domain_feature_exprs(columns: Iterable[str]) -> dict[str, Column]:

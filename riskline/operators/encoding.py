@@ -42,6 +42,11 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body`` with ``value`` bound once as a lambda variable."""
+    return F.get(F.transform(F.array(value), lambda v: body(v)), 0)
+
+
 def is_missing(column: Column, data_type: T.DataType) -> Column:
     """NULL, or NaN for floating columns."""
     if is_float(data_type):
@@ -320,31 +325,52 @@ class FeatureEncoderModel(Model, _JsonState, DefaultParamsReadable, DefaultParam
         return dataset.withColumns(missing) if missing else dataset
 
     def encoded_exprs(self, dataset: DataFrame) -> list[Column]:
+        """Array-valued expressions whose concatenation is the encoded input.
+
+        Every input column is referenced once: one-hot outputs come from a
+        ``transform`` over the level array, so the optimizer never copies a
+        column's expression once per level.
+        """
         s = self._state()
         types = {f.name: f.dataType for f in dataset.schema.fields}
-        exprs: list[Column] = []
+        parts: list[Column] = []
+        numeric = []
         for name, fill in s["numeric"]:
             value = _q(name).cast("double")
             if is_float(types[name]):
                 value = nan_to_null(value)
-            exprs.append(F.coalesce(value, F.lit(float(fill) if fill is not None else 0.0)))
+            numeric.append(F.coalesce(value, F.lit(float(fill) if fill is not None else 0.0)))
+        if numeric:
+            parts.append(F.array(*numeric))
+        binary = []
         for b in s["binary"]:
             value = F.coalesce(_q(b["name"]), F.lit(b["fill"]).cast("string"))
             levels = F.array(*[F.lit(lv) for lv in b["levels"]]) if b["levels"] else F.array().cast("array<string>")
-            exprs.append((F.coalesce(F.array_position(levels, value), F.lit(0)) - 1).cast("double"))
+            binary.append((F.coalesce(F.array_position(levels, value), F.lit(0)) - 1).cast("double"))
+        if binary:
+            parts.append(F.array(*binary))
         for c in s["categorical"]:
             value = F.coalesce(_q(c["name"]), F.lit(UNKNOWN_LEVEL))
-            exprs += [(value == F.lit(lv)).cast("double") for lv in c["kept"]]
-            if c["pooled"]:
-                exprs.append(value.isin(*c["pooled"]).cast("double"))
-        return exprs
+            kept = F.array(*[F.lit(lv) for lv in c["kept"]]) if c["kept"] else F.array().cast("array<string>")
+            pooled = F.array(*[F.lit(lv) for lv in c["pooled"]]) if c["pooled"] else None
+
+            def one_hot(v: Column, kept: Column = kept, pooled: Column | None = pooled) -> Column:
+                hot = F.transform(kept, lambda lv: (v == lv).cast("double"))
+                if pooled is None:
+                    return hot
+                return F.concat(hot, F.array(F.array_contains(pooled, v).cast("double")))
+
+            parts.append(bind(value, one_hot))
+        return parts
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         aligned = self.realign(dataset)
         fitted = {name for name, _ in self.input_columns}
         passthrough = [c for c in dataset.columns if c not in fitted]
         output = self._state()["output"]
-        return aligned.select(*[_q(c) for c in passthrough], F.array(*self.encoded_exprs(aligned)).alias(output))
+        parts = self.encoded_exprs(aligned)
+        encoded = F.concat(*parts) if parts else F.array().cast("array<double>")
+        return aligned.select(*[_q(c) for c in passthrough], encoded.alias(output))
 
 
 def preprocessing_stages(missing_threshold: float = 0.6, median_accuracy: int = 0) -> list:

@@ -136,3 +136,45 @@ def fixed_tree_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     checkpoint = job_dir(spark, tables_dir, "streams", "fixed_tree_checkpoint")
     start_scoring_stream(spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, FM.score_requests)
     return read_stream_output(spark, f"{out_root}/responses").select(*FM.REQUEST_RESPONSE_COLUMNS)
+
+
+def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve scoring as a stream with the latest saved run, loaded once.
+
+    Refuses to start without a finished run in the experiment.
+    """
+    from riskline.plans import serving as SV
+    from riskline.plans import training as TR
+
+    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir))
+    out_root = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}")
+    checkpoint = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}_checkpoint")
+    start_scoring_stream(
+        spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, lambda valid: SV.request_responses(valid, bundle)
+    )
+    return read_stream_output(spark, f"{out_root}/responses").select(*SV.REQUEST_RESPONSE_COLUMNS)
+
+
+def score_stream_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score arriving requests joined to the stored history feature table.
+
+    The history table is written once before the stream starts and stays
+    static while it runs; each micro-batch looks up only the applicants it
+    names.
+    """
+    from riskline.plans import features as FE
+    from riskline.plans import serving as SV
+    from riskline.plans import training as TR
+
+    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir))
+    history = FE.history_feature_table(spark, tables_dir)
+    out_root = job_dir(spark, tables_dir, "streams", f"history_scoring_{bundle.run_id}")
+    checkpoint = job_dir(spark, tables_dir, "streams", f"history_scoring_{bundle.run_id}_checkpoint")
+    start_scoring_stream(
+        spark,
+        table_path(tables_dir, "score_requests"),
+        out_root,
+        checkpoint,
+        lambda valid: SV.request_responses_with_history(valid, history, bundle),
+    )
+    return read_stream_output(spark, f"{out_root}/responses").select(*SV.REQUEST_RESPONSE_COLUMNS, "history_found")
