@@ -1,7 +1,7 @@
 """Target-leakage screens: suspicious names and correlation with the label.
 
 The name screen looks only at column names. The correlation screen is one
-aggregate job over the whole table: for each numeric column the
+grouped aggregate over (column, value) pairs: for each numeric column the
 ``regr_*`` aggregates give the co-moments over rows where both the column
 and the label are non-null, so a constant column yields an undefined
 correlation (left out) instead of an error. The ranked result has one row
@@ -63,32 +63,20 @@ def correlation_screen(spark: SparkSession, df: DataFrame, target: str = "target
     fields = [f for f in df.schema.fields if f.name != label and is_numeric(f.dataType) and not isinstance(f.dataType, T.BooleanType)]
     if not fields:
         return spark.createDataFrame([], schema)
-    y = F.col(f"`{label}`").cast("double")
-    aggs = []
-    for i, f in enumerate(fields):
+    values = []
+    for f in fields:
         x = F.col(f"`{f.name}`").cast("double")
-        if is_float(f.dataType):
-            x = nan_to_null(x)
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-            F.regr_count(y, x).alias(f"n{i}"),
-        ]
-    wide = df.agg(*aggs)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"sxy{i}").alias("sxy"),
-                F.col(f"sxx{i}").alias("sxx"),
-                F.col(f"syy{i}").alias("syy"),
-                F.col(f"n{i}").alias("pairs"),
-            )
-            for i, f in enumerate(fields)
-        ]
+        values.append(F.struct(F.lit(f.name).alias("column_name"), (nan_to_null(x) if is_float(f.dataType) else x).alias("x")))
+    # One (column, value) row per cell, grouped by column: partial aggregation
+    # leaves one row per column per task, and the plan stays small however
+    # wide the table is.
+    long = df.select(F.col(f"`{label}`").cast("double").alias("__y"), F.inline(F.array(*values)))
+    long = long.groupBy("column_name").agg(
+        F.regr_sxy("__y", "x").alias("sxy"),
+        F.regr_sxx("__y", "x").alias("sxx"),
+        F.regr_syy("__y", "x").alias("syy"),
+        F.regr_count("__y", "x").alias("pairs"),
     )
-    long = wide.select(F.inline(pairs))
     defined = long.filter((F.col("pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0))
     scored = defined.select(
         "column_name",

@@ -118,7 +118,11 @@ def encoded_feature_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_features(encoded: DataFrame, names: list[str], id_cols: list[str]) -> DataFrame:
-    """One row per (row, encoded feature) from the encoded array column."""
+    """One row per (row, encoded feature) from the encoded array column.
+
+    Explode from a materialised table: exploding straight out of the
+    interpreted encoding projection re-evaluates it per output row.
+    """
     name_array = F.array(*[F.lit(n) for n in names])
     exploded = encoded.select(*id_cols, F.posexplode(FEATURES_COL).alias("pos", "value"))
     return exploded.select(*id_cols, F.element_at(name_array, F.col("pos") + 1).alias("feature_name"), "value")
@@ -129,4 +133,5 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fitted_on_matrix(spark, tables_dir)
     rows = FE.build_feature_matrix(spark, tables_dir).drop(FE.LABEL).unionByName(FE.build_scoring_matrix(spark, tables_dir))
     names = [n for n, _ in stage(model, FeatureEncoderModel).feature_names()]
-    return long_features(model.transform(rows), names, [KEY])
+    encoded = materialise(spark, model.transform(rows).select(KEY, FEATURES_COL), job_dir(spark, tables_dir, "encoded_applications"))
+    return long_features(encoded, names, [KEY])
