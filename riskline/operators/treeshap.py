@@ -15,9 +15,10 @@ closed form through the polynomial prod_j (o_j t + r_j): feature i gets
 value * (o_i - r_i) * sum_k w(k) q_k, where q is the polynomial with i's
 factor divided out and w(k) = k! (|D| - k - 1)! / |D|!. Leaves are padded
 to the same number of slots with (o = 1, r = 1), which are null players
-and change nothing. The division by i's factor is folded into per-leaf
-coefficient tables, so a batch of rows costs a handful of numpy array
-operations over (rows x leaves x slots) and no Python loop over rows.
+and change nothing. Dividing out i's factor reduces to one matrix product
+with a fixed weight matrix shared by all leaves and a short Horner pass,
+so a batch of rows costs a handful of numpy array operations over
+(rows x leaves x slots) and no Python loop over rows.
 
 On Spark the kernel runs in ``mapInArrow`` over Arrow batches of the
 encoded feature array; the ensemble is broadcast once per job.
@@ -37,6 +38,8 @@ from pyspark.sql import types as T
 
 # Upper bound on elements of one (rows x leaves x slots) work array.
 WORK_ELEMENTS = 2_000_000
+# Largest per-leaf pattern table (leaves x 2^slots x slots values) kept in a worker.
+PATTERN_TABLE_LIMIT = 16_000_000
 
 
 @dataclass
@@ -94,10 +97,12 @@ class CompiledEnsemble:
     cond_threshold: np.ndarray  # (L, K)
     cond_left: np.ndarray  # (L, K) bool
     cond_onehot: np.ndarray  # (L, K, D) bool, slot of each condition (all False for padding)
+    cond_bit: np.ndarray  # (L, K) int, bit of each condition's slot (0 for padding)
+    full_bits: np.ndarray  # (L,) int, bits of the leaf's real slots
     slot_feature: np.ndarray  # (L, D), n_features for padding
     slot_r: np.ndarray  # (L, D)
-    g_one: np.ndarray  # (L, D, D + 1)
-    g_zero: np.ndarray  # (L, D, D + 1)
+    shift: np.ndarray  # (D + 1, D) Shapley weights by polynomial degree
+    weights: np.ndarray  # (D + 1,) Shapley weights, padded
     base_margin: float
     bias: float
 
@@ -144,20 +149,21 @@ class CompiledEnsemble:
                 slot_feature[li, s] = f
                 slot_r[li, s] *= ratio
         w = _shapley_weights(slots)
-        m = np.arange(slots + 1)
-        # g_one[l, i, m] = sum_{k < m} w(k) * (-r_i)^(m - 1 - k); g_zero[l, i, m] = w(m) / r_i.
-        neg_r = -slot_r[:, :, None]
-        g_one = np.zeros((n_leaves, slots, slots + 1))
+        # shift[m, j] = w(m - 1 - j): with c = poly @ shift, the weighted sum of the
+        # polynomial with a followed feature's factor (t + r) divided out is
+        # sum_j c_j (-r)^j; for an unfollowed feature (factor r) it is (poly . w) / r.
+        shift = np.zeros((slots + 1, slots))
         for mm in range(1, slots + 1):
-            ks = np.arange(mm)
-            g_one[:, :, mm] = np.sum(w[ks][None, None, :] * neg_r ** (mm - 1 - ks)[None, None, :], axis=2)
-        g_zero = np.zeros((n_leaves, slots, slots + 1))
-        g_zero[:, :, :slots] = w[None, None, :] / slot_r[:, :, None]
+            for j in range(mm):
+                shift[mm, j] = w[mm - 1 - j]
+        weights = np.concatenate([w, [0.0]])
         bias = float(np.sum(values * np.prod(slot_r, axis=1))) + ens.base_margin
-        del m
+        bits = 1 << np.arange(slots, dtype=np.int64)
+        cond_bit = (cond_onehot * bits[None, None, :]).sum(axis=2)
+        full_bits = np.bitwise_or.reduce(np.concatenate([cond_bit, np.zeros((n_leaves, 1), dtype=np.int64)], axis=1), axis=1)
         return CompiledEnsemble(
             p, values, np.array(tree_starts, dtype=np.int64), cond_feature, cond_threshold, cond_left, cond_onehot,
-            slot_feature, slot_r, g_one, g_zero, ens.base_margin, bias,
+            cond_bit, full_bits, slot_feature, slot_r, shift, weights, ens.base_margin, bias,
         )
 
     # -- batch kernel ------------------------------------------------------------
@@ -172,19 +178,57 @@ class CompiledEnsemble:
             o &= ~(self.cond_onehot[None, :, k, :] & ~ok[:, :, None])
         return o
 
+    def _failed(self, x: np.ndarray) -> np.ndarray:
+        """(rows, leaves) bit mask of the slots whose conditions a row breaks."""
+        failed = np.zeros((x.shape[0], self.leaf_value.size), dtype=np.int64)
+        for k in range(self.cond_feature.shape[1]):
+            ok = (x[:, self.cond_feature[:, k]] <= self.cond_threshold[None, :, k]) == self.cond_left[None, :, k]
+            failed |= np.where(ok, 0, self.cond_bit[None, :, k])
+        return failed
+
+    def _phi_direct(self, o: np.ndarray) -> np.ndarray:
+        """(n, leaves, slots) SHAP contributions for follow flags ``o``."""
+        of = o.astype(np.float64)
+        b, slots = o.shape[0], self.slot_r.shape[1]
+        poly = np.zeros((b, self.leaf_value.size, slots + 1))
+        poly[:, :, 0] = 1.0
+        for j in range(slots):
+            grown = poly * self.slot_r[None, :, j : j + 1]
+            grown[:, :, 1:] += poly[:, :, :-1] * of[:, :, j : j + 1]
+            poly = grown
+        coef = (poly.reshape(-1, slots + 1) @ self.shift).reshape(b, -1, slots)
+        neg_r = -self.slot_r[None]
+        s_one = np.repeat(coef[:, :, slots - 1 : slots], slots, axis=2)
+        for j in range(slots - 2, -1, -1):
+            s_one = s_one * neg_r + coef[:, :, j : j + 1]
+        s_zero = (poly @ self.weights)[:, :, None] / self.slot_r[None]
+        return np.where(o, s_one, s_zero) * (of - self.slot_r[None]) * self.leaf_value[None, :, None]
+
+    def _pattern_table(self) -> np.ndarray | None:
+        """(leaves, 2^slots, slots) contributions for every follow pattern, built once."""
+        slots = self.slot_r.shape[1]
+        if self.leaf_value.size * (1 << slots) * slots > PATTERN_TABLE_LIMIT:
+            return None
+        table = getattr(self, "_table", None)
+        if table is None:
+            patterns = (np.arange(1 << slots)[:, None] >> np.arange(slots)[None, :]) & 1
+            o = np.broadcast_to(patterns[:, None, :].astype(bool), (patterns.shape[0], self.leaf_value.size, slots))
+            table = np.ascontiguousarray(self._phi_direct(o).transpose(1, 0, 2))
+            self._table = table
+        return table
+
     def margins(self, x: np.ndarray) -> np.ndarray:
         """(rows,) margin of each row."""
         out = np.empty(x.shape[0])
         for lo, hi in self._chunks(x.shape[0]):
-            reach = self._follow(x[lo:hi]).all(axis=2)
-            out[lo:hi] = reach @ self.leaf_value + self.base_margin
+            out[lo:hi] = (self._failed(x[lo:hi]) == 0) @ self.leaf_value + self.base_margin
         return out
 
     def staged_margins(self, x: np.ndarray) -> np.ndarray:
         """(rows, trees) margin after each round, cumulatively."""
         out = np.empty((x.shape[0], self.tree_starts.size))
         for lo, hi in self._chunks(x.shape[0]):
-            reach = self._follow(x[lo:hi]).all(axis=2) * self.leaf_value[None, :]
+            reach = (self._failed(x[lo:hi]) == 0) * self.leaf_value[None, :]
             out[lo:hi] = np.cumsum(np.add.reduceat(reach, self.tree_starts, axis=1), axis=1) + self.base_margin
         return out
 
@@ -194,25 +238,21 @@ class CompiledEnsemble:
         values = np.zeros((n, p))
         margin = np.empty(n)
         slots = self.slot_r.shape[1]
+        table = self._pattern_table()
+        leaves = np.arange(self.leaf_value.size)[None, :]
         for lo, hi in self._chunks(n):
-            o = self._follow(x[lo:hi])
-            of = o.astype(np.float64)
+            failed = self._failed(x[lo:hi])
             b = hi - lo
-            poly = np.zeros((b, self.leaf_value.size, slots + 1))
-            poly[:, :, 0] = 1.0
-            for j in range(slots):
-                r = self.slot_r[None, :, j]
-                shifted = np.zeros_like(poly)
-                shifted[:, :, 1:] = poly[:, :, :-1] * of[:, :, j : j + 1]
-                poly = poly * r[:, :, None] + shifted
-            s_one = np.einsum("blm,lim->bli", poly, self.g_one)
-            s_zero = np.einsum("blm,lim->bli", poly, self.g_zero)
-            phi = np.where(o, s_one, s_zero) * (of - self.slot_r[None]) * self.leaf_value[None, :, None]
+            if table is not None:
+                phi = table[leaves, ((1 << slots) - 1) ^ failed]
+            else:
+                o = ((~failed[:, :, None]) >> np.arange(slots)[None, None, :]) & 1
+                phi = self._phi_direct(o.astype(bool) | (self.slot_feature[None] == p))
             rows = np.repeat(np.arange(b), self.leaf_value.size * slots)
             cols = np.broadcast_to(self.slot_feature[None], (b,) + self.slot_feature.shape).ravel()
             flat = np.bincount(rows * (p + 1) + cols, weights=phi.ravel(), minlength=b * (p + 1))
             values[lo:hi] = flat.reshape(b, p + 1)[:, :p]
-            margin[lo:hi] = o.all(axis=2) @ self.leaf_value + self.base_margin
+            margin[lo:hi] = (failed == 0) @ self.leaf_value + self.base_margin
         return values, margin
 
     def _chunks(self, n: int):
