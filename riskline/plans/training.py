@@ -126,7 +126,7 @@ def round_aucs(data: TrainingData, ensemble: Ensemble, first_round: int) -> list
 def fit_boosted(spark: SparkSession, data: TrainingData, params: BoostParams, booster_path: str) -> BoostResult:
     """Fit with early stopping on validation AUC; see the module docstring."""
     train = _weighted_train(data).persist()
-    budget = min(params.max_rounds, max(100, 3 * params.patience))
+    budget = min(params.max_rounds, max(100, 4 * params.patience))
     aucs: list[float | None] = []
     try:
         while True:
