@@ -172,7 +172,7 @@ def repayment_and_affordability(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over the raw tables by name.
+# The same results as SQL (DuckDB) over the raw tables by name, for the tests.
 # ---------------------------------------------------------------------------
 
 INSTALLMENT_PAYMENT_GAPS_SQL = """

@@ -89,15 +89,8 @@ def response_json(df: DataFrame) -> Column:
     )
 
 
-def driver_rows(df: DataFrame, id_col: str, drivers_col: str = "top_drivers") -> DataFrame:
-    """One row per driver of each response, with its rank from 1."""
-    return df.select(id_col, "*", F.posexplode(drivers_col).alias("__pos", "__d")).select(
-        id_col, (F.col("__pos") + 1).cast("int").alias("rank"), "__d", *[c for c in df.columns if c not in (id_col, drivers_col)]
-    )
-
-
 def display_rows(df: DataFrame, id_col: str, probability: Column, drivers_col: str = "top_drivers") -> DataFrame:
-    """Reviewer rows: readable labels, signed text and probability text.
+    """Display rows for a loan officer: readable labels, signed text and probability text.
 
     display_order ranks one response's drivers by signed value ascending,
     ties by their rank; it is computed inside the row, with no shuffle.

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB on the same files."""
+"""Compare a Spark result with the same result computed by SQL in DuckDB on the same files."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from riskline.plans import features as FE
 from riskline.operators import rollups as R
 
 from conftest import odd_tables, tables
-from oracle import assert_same
+from sql_compare import assert_same
 
 CASES = [
     (FE.installment_payment_gaps, FE.INSTALLMENT_PAYMENT_GAPS_SQL),
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, where):
+def test_matches_sql(spark, job, sql, where):
     folder = odd_tables() if where == "odd" else tables(where)
     assert_same(job(spark, folder), sql, folder)
 

@@ -15,7 +15,7 @@ from riskline.operators.split import split_sizes, stratified_split
 from riskline.plans import quality as Q
 
 from conftest import odd_tables, tables
-from oracle import assert_same
+from sql_compare import assert_same
 
 
 def brute_auc_ap(scores, labels):

@@ -10,7 +10,7 @@ from riskline.sources import audit, ingest
 from riskline.sources.catalog import STRING_LENGTHS
 
 from conftest import odd_tables, tables
-from oracle import assert_same
+from sql_compare import assert_same
 
 
 def test_ingest_report_and_idempotent_rerun(spark):
