@@ -6,25 +6,12 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
-
-def odd_tables() -> str:
-    return os.path.join(data_root(), "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

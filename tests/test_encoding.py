@@ -16,7 +16,7 @@ from riskline.operators.encoding import (
 )
 from riskline.plans import preprocessing as PP
 
-from conftest import tables
+from data_paths import tables
 
 
 def test_sentinel_replaced_flagged_and_idempotent(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskline.plans import features as FE
 from riskline.operators import rollups as R
 
-from conftest import odd_tables, tables
+from data_paths import odd_tables, tables
 from sql_compare import assert_same
 
 CASES = [

@@ -14,7 +14,7 @@ from riskline.operators.metrics import approx_auc, binary_metrics
 from riskline.operators.split import split_sizes, stratified_split
 from riskline.plans import quality as Q
 
-from conftest import odd_tables, tables
+from data_paths import odd_tables, tables
 from sql_compare import assert_same
 
 

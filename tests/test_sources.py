@@ -9,7 +9,7 @@ import pandas as pd
 from riskline.sources import audit, ingest
 from riskline.sources.catalog import STRING_LENGTHS
 
-from conftest import odd_tables, tables
+from data_paths import odd_tables, tables
 from sql_compare import assert_same
 
 
