@@ -23,6 +23,10 @@ from riskline.session import job_dir, table_path
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Files of the request log taken per micro-batch by the jobs below, so that a
+# backlog is processed in bounded batches.
+FILES_PER_BATCH = 100
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -97,7 +101,7 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the request log as a stream; return the validated table."""
     out_root = job_dir(spark, tables_dir, "streams", "validation")
     checkpoint = job_dir(spark, tables_dir, "streams", "validation_checkpoint")
-    start_validation_stream(spark, table_path(tables_dir, "score_requests"), out_root, checkpoint)
+    start_validation_stream(spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, FILES_PER_BATCH)
     return read_stream_output(spark, f"{out_root}/validated").select(*RQ.VALIDATED_COLUMNS)
 
 
@@ -134,7 +138,7 @@ def fixed_tree_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Score arriving requests with the fixed two-tree model, as a stream."""
     out_root = job_dir(spark, tables_dir, "streams", "fixed_tree")
     checkpoint = job_dir(spark, tables_dir, "streams", "fixed_tree_checkpoint")
-    start_scoring_stream(spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, FM.score_requests)
+    start_scoring_stream(spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, FM.score_requests, FILES_PER_BATCH)
     return read_stream_output(spark, f"{out_root}/responses").select(*FM.REQUEST_RESPONSE_COLUMNS)
 
 
@@ -150,7 +154,12 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_root = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}")
     checkpoint = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}_checkpoint")
     start_scoring_stream(
-        spark, table_path(tables_dir, "score_requests"), out_root, checkpoint, lambda valid: SV.request_responses(valid, bundle)
+        spark,
+        table_path(tables_dir, "score_requests"),
+        out_root,
+        checkpoint,
+        lambda valid: SV.request_responses(valid, bundle),
+        FILES_PER_BATCH,
     )
     return read_stream_output(spark, f"{out_root}/responses").select(*SV.REQUEST_RESPONSE_COLUMNS)
 
@@ -176,5 +185,6 @@ def score_stream_with_history(spark: SparkSession, tables_dir: str) -> DataFrame
         out_root,
         checkpoint,
         lambda valid: SV.request_responses_with_history(valid, history, bundle),
+        FILES_PER_BATCH,
     )
     return read_stream_output(spark, f"{out_root}/responses").select(*SV.REQUEST_RESPONSE_COLUMNS, "history_found")
