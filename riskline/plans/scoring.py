@@ -63,9 +63,8 @@ def response_drivers(drivers: Column) -> Column:
     )
 
 
-def response_columns(scored: DataFrame, names: list[str], run_id: str, top_n: int = TOP_DRIVERS, id_col: Column | None = None) -> list[Column]:
+def response_columns(names: list[str], run_id: str, top_n: int = TOP_DRIVERS, id_col: Column | None = None) -> list[Column]:
     """application_id, rounded probability, band, run id and top_drivers."""
-    del scored
     prob = F.col("default_probability")
     return [
         (id_col if id_col is not None else F.col("application_id")).alias("application_id"),
