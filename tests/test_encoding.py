@@ -93,3 +93,15 @@ def test_empty_row_encodes_to_fills(spark):
     empty = spark.createDataFrame([(1,)], "sk_id_curr long")
     out = model.transform(empty).collect()[0].features
     assert all(v is not None for v in out)
+
+
+def test_encoded_requests_are_complete(spark):
+    from riskline.plans import requests as RQ
+    from riskline.plans import serving as SV
+
+    folder = tables("sf0.01")
+    long = SV.encode_score_requests(spark, folder)
+    valid = RQ.validate(RQ.read_requests(spark, folder)).filter(F.col("valid")).count()
+    names = PP.encoded_feature_names(spark, folder).count()
+    assert long.count() == valid * names
+    assert long.filter(F.col("value").isNull()).count() == 0
