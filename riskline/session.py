@@ -11,8 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_shipped_to: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +45,39 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "riskline", tag, *parts])
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of shared storage and read it back.
+
+    This cuts the lineage: later stages survive the loss of any executor
+    without recomputing what led here, and every reader sees the same rows.
+    Each call has its own folder, so no earlier result is overwritten.
+    """
+    path = "/".join([shared_dir(df.sparkSession), "riskline", "tables", f"{name}-{uuid.uuid4().hex}"])
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the cluster.
+
+    Functions that run inside tasks are pickled by reference, so workers
+    need the package itself. It is sent once per application.
+    """
+    application = spark.sparkContext.applicationId
+    if application in _shipped_to:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="riskline-"), "riskline_package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped_to.add(application)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
