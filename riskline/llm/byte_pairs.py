@@ -27,7 +27,7 @@ from riskline.llm.words import slices
 from riskline.session import ship_package, table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 CACHED_WORD_LENGTH = 64
 _NEVER = 1 << 62
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -161,7 +161,7 @@ class BytePairs:
             if ids is None:
                 ids = self.encode_piece(piece.encode())
                 if len(piece) <= CACHED_WORD_LENGTH:
-                    if len(self._pieces) >= CACHED_WORDS:
+                    if len(self._pieces) >= CACHED_WORDS // 2:
                         self._pieces.clear()
                     self._pieces[piece] = ids
             out += ids
