@@ -135,6 +135,7 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
                 {
                     "shard": int(k),
                     "row": batch.column("row")[0].as_py(),
+                    "documents": batch.num_rows,
                     "held_out": held,
                     "tokens": tokens[mine].tobytes(),
                     "contexts": packed,
@@ -146,19 +147,11 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
 
 _ROUTED = pa.schema(
-    [("shard", pa.int32()), ("row", pa.int64())]
+    [("shard", pa.int32()), ("row", pa.int64()), ("documents", pa.int32())]
     + [(name, pa.binary()) for name in ("held_out", "tokens", "contexts", "owners")]
     + [("doc_ids", pa.list_(pa.int64()))]
 )
-_SCORED = pa.schema(
-    [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_())]
-    + [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("words", pa.int64())]
-)
-
-
-def _partial(rows: int, **columns) -> pa.RecordBatch:
-    """Rows of ``_SCORED`` with the given columns, null elsewhere."""
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _SCORED], schema=_SCORED)
+_SCORED = pa.schema([("row", pa.int64()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary()), ("words", pa.int64())])
 
 
 def _shard_scores(rows: list[dict], context_counts: np.ndarray, total: int, words: float) -> Iterator[pa.RecordBatch]:
@@ -173,21 +166,39 @@ def _shard_scores(rows: list[dict], context_counts: np.ndarray, total: int, word
         trained[at : at + n] = np.unpackbits(np.frombuffer(r["held_out"], np.uint8))[owner] == 0
         at += n
     trie = Trie(tokens[trained], contexts[trained], context_counts, total, words)
-    yield _partial(1, words=[trie.words.size])
+    yield pa.RecordBatch.from_pylist([{"words": trie.words.size}], _SCORED)
     at = 0
     for r in rows:
-        if r["doc_ids"] is not None:
-            n = len(r["doc_ids"])
-            held_out = np.unpackbits(np.frombuffer(r["held_out"], np.uint8))[:n].astype(bool)
-            yield _partial(n, row=np.arange(n) + r["row"], doc_id=r["doc_ids"], held_out=held_out)
         owner = np.frombuffer(r["owners"], np.uint16)
         times, scores = trie.look_up(tokens[at : at + len(owner)], contexts[at : at + len(owner)])
         at += len(owner)
-        n_tokens = np.bincount(owner)
-        some = np.flatnonzero(n_tokens)
-        sums = {"n_known": times > 0, "base": np.log10(times + 1.0), "score": scores}
-        sums = {name: np.bincount(owner, x)[some] for name, x in sums.items()}
-        yield _partial(len(some), row=some + r["row"], n_tokens=n_tokens[some], **sums | {"n_known": sums["n_known"].astype(np.int64)})
+        sums = np.stack([np.bincount(owner, x, r["documents"]) for x in (np.ones(len(owner)), times > 0, np.log10(times + 1.0), scores)])
+        yield pa.RecordBatch.from_pylist([{"row": r["row"], "held_out": r["held_out"], "doc_ids": r["doc_ids"], "sums": sums.tobytes()}], _SCORED)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all shards say about a slice of documents; the batches are sorted by slice."""
+    held: dict | None = None
+
+    def document_rows() -> pa.RecordBatch:
+        n = len(held["doc_ids"])
+        held_out = np.unpackbits(np.frombuffer(held["held_out"], np.uint8))[:n].astype(bool)
+        tokens, known, base, score = held["sums"]
+        columns = [pa.array(held["doc_ids"], pa.int64()), pa.array(held_out), *(pa.array(x.astype(np.int64)) for x in (tokens, known)), pa.array(base), pa.array(score)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            row["sums"] = np.frombuffer(row["sums"]).reshape(4, -1)
+            if held and held["row"] == row["row"]:
+                held["sums"] = held["sums"] + row["sums"]
+                held["doc_ids"] = held["doc_ids"] or row["doc_ids"]
+            else:
+                if held:
+                    yield document_rows()
+                held = row
+    if held:
+        yield document_rows()
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -218,25 +229,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         if held:
             yield from _shard_scores(held, counts.value, total, words)
 
-    schema = "shard int, row long, held_out binary, tokens binary, contexts binary, owners binary, doc_ids array<long>"
+    schema = "shard int, row long, documents int, held_out binary, tokens binary, contexts binary, owners binary, doc_ids array<long>"
     routed = numbered.mapInArrow(lambda batches: _route(batches, shards), schema)
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, words long"
+    schema = "row long, held_out binary, doc_ids array<long>, sums binary, words long"
     scored = materialise(routed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema), "token-scores")
-    distinct = scored.filter("row IS NULL").agg(F.sum("words")).first()[0] or 0
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]
-    return (
-        scored.filter("row IS NOT NULL")
-        .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *sums)
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            "n_known",
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-            "score",
-        )
+    distinct = scored.agg(F.sum("words")).first()[0] or 0
+    sums = scored.filter("row IS NOT NULL").drop("words").repartition("row").sortWithinPartitions("row")
+    return sums.mapInArrow(_documents, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        "score",
     )
 
 
