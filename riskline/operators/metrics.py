@@ -43,7 +43,7 @@ def _curve_terms(counts: DataFrame, group_cols: list[str], order_col: str) -> Da
     """Per distinct score: TP and FP at threshold >= score, via bucketed sums."""
     probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
     bounds = counts.groupBy(*group_cols).agg(F.percentile_approx(order_col, probs, 1000).alias("__bounds"))
-    with_bounds = counts.join(F.broadcast(bounds), on=group_cols, how="inner")
+    with_bounds = counts.join(bounds, on=group_cols, how="inner")
     bucketed = with_bounds.withColumn(
         "__bk", F.size(F.filter("__bounds", lambda b: b > F.col(order_col)))
     ).drop("__bounds")
@@ -55,7 +55,7 @@ def _curve_terms(counts: DataFrame, group_cols: list[str], order_col: str) -> Da
         F.coalesce(F.sum("__tp_b").over(before), F.lit(0)).alias("__tp0"),
         F.coalesce(F.sum("__fp_b").over(before), F.lit(0)).alias("__fp0"),
     )
-    joined = bucketed.join(F.broadcast(offsets), on=[*group_cols, "__bk"], how="inner")
+    joined = bucketed.join(offsets, on=[*group_cols, "__bk"], how="inner")
     inner = Window.partitionBy(*group_cols, "__bk").orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         *group_cols,
@@ -108,7 +108,7 @@ def approx_auc(df: DataFrame, score: str, label: str, group_cols: list[str] | No
     """
     data, groups = _labelled(df, score, label, list(group_cols or []))
     ranges = data.groupBy(*groups).agg(F.min("__s").alias("__lo"), F.max("__s").alias("__hi"))
-    ranged = data.join(F.broadcast(ranges), on=groups, how="inner")
+    ranged = data.join(ranges, on=groups, how="inner")
     width = F.col("__hi") - F.col("__lo")
     binned = ranged.withColumn(
         "__bin",

@@ -35,5 +35,5 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], order_key: str, tie_key:
     before = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, bucket_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     inner = Window.partitionBy(*group_cols, bucket_col).orderBy(order_key, tie_key)
-    ranked = df.join(F.broadcast(offsets), on=[*group_cols, bucket_col], how="inner")
+    ranked = df.join(offsets, on=[*group_cols, bucket_col], how="inner")
     return ranked.withColumn(out, F.col("__offset") + F.row_number().over(inner) - 1).drop("__offset")

@@ -36,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from riskline.session import ship_package
+
 # Upper bound on elements of one (rows x leaves x slots) work array.
 WORK_ELEMENTS = 2_000_000
 # Largest per-leaf pattern table (leaves x 2^slots x slots values) kept in a worker.
@@ -217,11 +219,16 @@ class CompiledEnsemble:
             self._table = table
         return table
 
+    def _sum_trees(self, failed: np.ndarray) -> np.ndarray:
+        """Each row's margin, added up tree by tree, so equal rows get equal bits in any batch."""
+        reach = np.where(failed == 0, self.leaf_value[None, :], 0.0)
+        return np.cumsum(np.add.reduceat(reach, self.tree_starts, axis=1), axis=1)[:, -1] + self.base_margin
+
     def margins(self, x: np.ndarray) -> np.ndarray:
         """(rows,) margin of each row."""
         out = np.empty(x.shape[0])
         for lo, hi in self._chunks(x.shape[0]):
-            out[lo:hi] = (self._failed(x[lo:hi]) == 0) @ self.leaf_value + self.base_margin
+            out[lo:hi] = self._sum_trees(self._failed(x[lo:hi]))
         return out
 
     def staged_margins(self, x: np.ndarray) -> np.ndarray:
@@ -252,7 +259,7 @@ class CompiledEnsemble:
             cols = np.broadcast_to(self.slot_feature[None], (b,) + self.slot_feature.shape).ravel()
             flat = np.bincount(rows * (p + 1) + cols, weights=phi.ravel(), minlength=b * (p + 1))
             values[lo:hi] = flat.reshape(b, p + 1)[:, :p]
-            margin[lo:hi] = (failed == 0) @ self.leaf_value + self.base_margin
+            margin[lo:hi] = self._sum_trees(failed)
         return values, margin
 
     def _chunks(self, n: int):
@@ -308,6 +315,7 @@ def explain(df: DataFrame, ensemble: Ensemble, features_col: str = "features", w
     ``mapInArrow``; the compiled ensemble is broadcast once.
     """
     spark = df.sparkSession
+    ship_package(spark)
     compiled = spark.sparkContext.broadcast(ensemble.compile())
     keep = [f for f in df.schema.fields if f.name not in ("margin", "bias", "shap")]
     schema = T.StructType(keep + EXPLAINED_FIELDS)
@@ -347,6 +355,7 @@ def explain(df: DataFrame, ensemble: Ensemble, features_col: str = "features", w
 def staged_margins(df: DataFrame, ensemble: Ensemble, features_col: str = "features") -> DataFrame:
     """Add ``staged`` (array of the margin after each round) to every row."""
     spark = df.sparkSession
+    ship_package(spark)
     compiled = spark.sparkContext.broadcast(ensemble.compile())
     keep = [f for f in df.schema.fields if f.name != features_col]
     schema = T.StructType(keep + [T.StructField("staged", T.ArrayType(T.DoubleType()))])

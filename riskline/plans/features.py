@@ -10,6 +10,8 @@ small sides into broadcast joins at run time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,17 +128,17 @@ def history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str = KEY) -> None:
-    """Write a table sorted by key within each file, replacing any old copy.
+    """Write a new table sorted by key within each file.
 
     Sorted files carry tight min/max statistics per row group, so a lookup
     or join on the key skips most of the table.
     """
-    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.sortWithinPartitions(key).write.parquet(path)
 
 
 def history_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Materialise the per-applicant history feature table and read it back."""
-    path = job_dir(spark, tables_dir, "history_features")
+    path = job_dir(spark, tables_dir, "history_features", uuid.uuid4().hex)
     write_keyed_table(history_features(spark, tables_dir), path)
     return spark.read.parquet(path)
 

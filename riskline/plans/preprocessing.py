@@ -8,6 +8,8 @@ the five roll-ups and their joins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,9 @@ KEY = FE.KEY
 
 
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back, cutting lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a frame to a new folder below ``path`` and read it back, cutting lineage."""
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.operators.encoding import FeatureEncoderModel
+from riskline.session import path_exists
 from riskline.operators.treeshap import Ensemble, Tree
 
 DEFAULT_EXPERIMENT = "loan-default"
@@ -158,10 +159,10 @@ def append_run(spark: SparkSession, log_path: str, record: dict[str, Any]) -> No
 
 
 def run_log(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    """All logged runs; none if nothing was logged yet. Other read errors are raised."""
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
 def latest_run_record(spark: SparkSession, log_path: str, experiment: str = DEFAULT_EXPERIMENT) -> dict[str, Any]:

@@ -58,6 +58,7 @@ class BoostParams:
     patience: int = 50
     seed: int = 42
     max_bins: int = 32
+    first_rounds: int | None = None  # rounds fitted before the first look at the validation AUC
 
 
 @dataclass
@@ -126,7 +127,7 @@ def round_aucs(data: TrainingData, ensemble: Ensemble, first_round: int) -> list
 def fit_boosted(spark: SparkSession, data: TrainingData, params: BoostParams, booster_path: str) -> BoostResult:
     """Fit with early stopping on validation AUC; see the module docstring."""
     train = _weighted_train(data).persist()
-    budget = min(params.max_rounds, max(100, 4 * params.patience))
+    budget = min(params.max_rounds, params.first_rounds or max(100, 4 * params.patience))
     aucs: list[float | None] = []
     try:
         while True:
@@ -235,6 +236,8 @@ SEARCH_TRIALS = 30
 SEARCH_ROUNDS = 500
 SEARCH_PATIENCE = 30
 SEARCH_SEED = 42
+# Tuned runs are logged apart, so that the default experiment's newest run stays the default one.
+TUNED_EXPERIMENT = f"{RUNS.DEFAULT_EXPERIMENT}-tuned"
 
 
 def draw_trials(n_trials: int = SEARCH_TRIALS, seed: int = SEARCH_SEED) -> list[dict]:
@@ -260,7 +263,7 @@ def draw_trials(n_trials: int = SEARCH_TRIALS, seed: int = SEARCH_SEED) -> list[
     return trials
 
 
-def tune(spark: SparkSession, tables_dir: str, n_trials: int = SEARCH_TRIALS, parallelism: int = 8, seed: int = SEARCH_SEED):
+def tune(spark: SparkSession, tables_dir: str, n_trials: int = SEARCH_TRIALS, parallelism: int = 8, seed: int = SEARCH_SEED, rounds: int = SEARCH_ROUNDS):
     """Run the seeded search on one encoded matrix, then train the winner.
 
     Trials are independent Spark jobs submitted from a thread pool, so
@@ -279,8 +282,9 @@ def tune(spark: SparkSession, tables_dir: str, n_trials: int = SEARCH_TRIALS, pa
             subsample=draw["subsample"],
             colsample=draw["colsample"],
             min_child_weight=draw["min_child_weight"],
-            max_rounds=SEARCH_ROUNDS,
+            max_rounds=rounds,
             patience=SEARCH_PATIENCE,
+            first_rounds=SEARCH_PATIENCE + 10,
         )
         result = fit_boosted(spark, data, params, f"{root}/trial_{draw['trial']}")
         return dict(draw, best_round=result.best_round, val_auc=result.round_aucs[result.best_round - 1])
@@ -299,7 +303,7 @@ def tune(spark: SparkSession, tables_dir: str, n_trials: int = SEARCH_TRIALS, pa
         colsample=winner["colsample"],
         min_child_weight=winner["min_child_weight"],
     )
-    record = train_run(spark, tables_dir, final, data=data)
+    record = train_run(spark, tables_dir, final, TUNED_EXPERIMENT, data)
     return trials, record
 
 

@@ -38,10 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for the outputs of one job over one set of input tables.
 
-    Outputs of different input folders never collide, and rerunning a job
-    over the same inputs reuses (and replaces) the same folder.
+    Outputs of different input folders never collide. Jobs over the same
+    inputs share the folder, from any session and working directory.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(store.makeQualified(path).toString().encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "riskline", tag, *parts])
 
 
@@ -78,6 +80,12 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

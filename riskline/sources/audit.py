@@ -31,7 +31,7 @@ def audited_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 def primary_key_violations(df: DataFrame, column: str) -> DataFrame:
     per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     bad = F.when(F.col(column).isNull() | (F.col("n") > 1), F.col("n")).otherwise(F.lit(0))
-    return per_key.agg(F.sum("n").alias("checked_rows"), F.coalesce(F.sum(bad), F.lit(0)).alias("violations"))
+    return per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"), F.coalesce(F.sum(bad), F.lit(0)).alias("violations"))
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -40,7 +40,7 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, par
     matched = per_key.join(keys.withColumn("__found", F.lit(True)), on=column, how="left")
     orphan = F.col(column).isNotNull() & F.col("__found").isNull()
     return matched.agg(
-        F.sum("n").alias("checked_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("n")).otherwise(F.lit(0))), F.lit(0)).alias("violations"),
     )
 

@@ -13,19 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.session import job_dir, table_path
+from riskline.session import job_dir, path_exists, table_path
 from riskline.sources.catalog import DECIMAL_AMOUNTS, DECIMAL_TYPE, MANIFEST, ManifestEntry
 from riskline.sources.raw import normalise
 
 REPORT_SCHEMA = "source string, target_table string, mode string, status string, rows bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def declared(df: DataFrame, target_table: str) -> DataFrame:
     """Normalise an extract and apply the declared column types."""
     out = normalise(df)
@@ -35,7 +29,8 @@ def declared(df: DataFrame, target_table: str) -> DataFrame:
     return out
 
 
-def load_entry(spark: SparkSession, tables_dir: str, warehouse: str, entry: ManifestEntry, columns: list[str] | None = None) -> tuple:
+def load_entry(spark: SparkSession, tables_dir: str, warehouse: str, entry: ManifestEntry, columns: list[tuple[str, str]] | None = None) -> tuple:
+    """Load one extract. With ``columns``, those of the table so far, it is appended; else it replaces the table."""
     source = table_path(tables_dir, entry.source)
     if not path_exists(spark, source):
         return (entry.source, entry.target_table, entry.mode, "skipped", None)
@@ -44,17 +39,16 @@ def load_entry(spark: SparkSession, tables_dir: str, warehouse: str, entry: Mani
         df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
     observation = Observation(f"rows_{entry.source}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite" if entry.mode == "replace" else "append").parquet(f"{warehouse}/{entry.target_table}")
+    counted.write.mode("overwrite" if columns is None else "append").parquet(f"{warehouse}/{entry.target_table}")
     return (entry.source, entry.target_table, entry.mode, "loaded", observation.get["rows"])
 
 
 def ingest_all(spark: SparkSession, tables_dir: str, warehouse: str) -> list[tuple]:
-    """Run the manifest in order; an appended input takes the replaced table's columns."""
+    """Run the manifest in order. The first input found for a table replaces it; the next take its columns."""
     report, written = [], {}
     for entry in MANIFEST:
-        columns = written.get(entry.target_table) if entry.mode == "append" else None
-        row = load_entry(spark, tables_dir, warehouse, entry, columns)
-        if row[3] == "loaded" and entry.mode == "replace":
+        row = load_entry(spark, tables_dir, warehouse, entry, written.get(entry.target_table))
+        if row[3] == "loaded" and entry.target_table not in written:
             stored = spark.read.parquet(f"{warehouse}/{entry.target_table}")
             written[entry.target_table] = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
         report.append(row)

@@ -150,7 +150,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskline.plans import serving as SV
     from riskline.plans import training as TR
 
-    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir))
+    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir, train_if_missing=False))
     out_root = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}")
     checkpoint = job_dir(spark, tables_dir, "streams", f"scoring_{bundle.run_id}_checkpoint")
     start_scoring_stream(
@@ -169,13 +169,13 @@ def score_stream_with_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The history table is written once before the stream starts and stays
     static while it runs; each micro-batch looks up only the applicants it
-    names.
+    names. Refuses to start without a finished run in the experiment.
     """
     from riskline.plans import features as FE
     from riskline.plans import serving as SV
     from riskline.plans import training as TR
 
-    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir))
+    bundle = SV.require_bundle(TR.latest_bundle(spark, tables_dir, train_if_missing=False))
     history = FE.history_feature_table(spark, tables_dir)
     out_root = job_dir(spark, tables_dir, "streams", f"history_scoring_{bundle.run_id}")
     checkpoint = job_dir(spark, tables_dir, "streams", f"history_scoring_{bundle.run_id}_checkpoint")

@@ -54,3 +54,12 @@ def test_audit_matches_pandas(spark):
         values = apps[column].dropna()
         assert got[("max_length", "applications", column)].violations == int((values.str.len() > limit).sum())
     assert len([k for k in got if k[0] == "foreign_key"]) == 9
+
+
+def test_loading_again_replaces_rows(spark, tmp_path):
+    """Also where only the second of two extracts for a table exists."""
+    rows = spark.createDataFrame([(1, 2.0), (2, 3.0)], "SK_ID_CURR long, AMT_CREDIT double")
+    rows.write.parquet(str(tmp_path / "in" / "application_test.parquet"))
+    for _ in range(2):
+        ingest.ingest_all(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert spark.read.parquet(str(tmp_path / "out" / "applications")).count() == 2
