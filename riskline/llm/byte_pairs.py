@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from riskline.llm.words import slices
 from riskline.session import ship_package, table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 CACHED_WORD_LENGTH = 64
 _NEVER = 1 << 62
+_PAIR_BITS = 20
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _SOLID = regex.compile(r"\S")
 
@@ -38,17 +40,21 @@ class _LooseSpace(Exception):
     """A space is followed by more white space, so the text can't be cut before it."""
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class _EncodedWords(dict):
-    """Encodings of words with the space before them; started afresh when full."""
+    """Encodings of words with the space before them, as packed 32-bit ids; started afresh when full."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if not _SOLID.match(word):
             raise _LooseSpace
-        ids = self.encode(" " + word)
+        ids = _packed(self.encode(" " + word))
         if len(word) <= CACHED_WORD_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -65,6 +71,15 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         # Every beginning of a token, with the rank of the token that it is itself, or -1.
         self._begins = {token[:n]: -1 for token in ranks for n in range(1, len(token))} | ranks
+        # The same as a tree for numpy: an edge is a node's number and the next byte, the root has number 0.
+        number = {b"": 0} | {begin: i for i, begin in enumerate(self._begins, 1)}
+        edges = np.fromiter((number[begin[:-1]] * 256 + begin[-1] for begin in self._begins), np.int64, len(self._begins))
+        order = np.argsort(edges)
+        self._edges, self._below = edges[order], order + 1
+        self._token_at = np.fromiter(chain([-1], self._begins.values()), np.int64, len(number))
+        self._sizes = np.zeros(max(self.bytes_of) + 1, np.int64)
+        self._sizes[list(self.bytes_of)] = list(map(len, self.bytes_of.values()))
+        self._answers = np.full(1 << _PAIR_BITS, -1)
         self._spines: dict[int, tuple] = {}
         self._fits: dict[tuple[int | None, int], bool] = {}
         self._pieces: dict[str, list[int]] = {}
@@ -111,7 +126,7 @@ class BytePairs:
             known = a is not None and b is not None and not any(
                 (rank := self.ranks.get(x + y, _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER for x, x_ends in a[1] for y, y_ends in b[0]
             )
-            if len(self._fits) > 2 * CACHED_WORDS:
+            if len(self._fits) > CACHED_WORDS:
                 self._fits.clear()
             self._fits[before, token] = known
         return known
@@ -141,6 +156,78 @@ class BytePairs:
             raise ValueError("the vocabulary lacks a byte of the text")
         return last
 
+    def _all_fit(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """``fits`` for many pairs; -1 stands for no token before. Recent answers lie in a table by hash."""
+        pair = (before + 1) * len(self._sizes) + token
+        slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _PAIR_BITS)
+        answer = self._answers[slot]
+        new = np.flatnonzero(answer >> 1 != pair)
+        if len(new):
+            _, at, same = np.unique(pair[new], return_index=True, return_inverse=True)
+            asked = zip(before[new[at]].tolist(), token[new[at]].tolist())
+            fit = np.array([self.fits(None if a < 0 else a, b) for a, b in asked])
+            answer[new] = pair[new] * 2 + fit[same]
+            self._answers[slot[new]] = answer[new]
+        return answer & 1 == 1
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """``encode_piece`` for many pieces at once, by the same table of last tokens; each encoding is packed."""
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(sizes)
+        first, stop = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes)
+        place = np.arange(len(text)) - first
+        # Walk down the tree from every byte and note the tokens on the way.
+        start = end = np.arange(len(text))
+        node, found = np.zeros(len(text), np.int64), [np.zeros((3, 0), np.int64)]
+        while len(start):
+            edge = node * 256 + text[end]
+            at = np.minimum(np.searchsorted(self._edges, edge), len(self._edges) - 1)
+            there = self._edges[at] == edge
+            start, end, node = start[there], end[there] + 1, self._below[at[there]]
+            token = self._token_at[node]
+            found.append(np.stack([start, end, token])[:, token >= 0])
+            more = end < stop[start]
+            start, end, node = start[more], end[more], node[more]
+        found = np.concatenate(found, axis=1)
+        found = found[:, np.argsort(place[found[0]], kind="stable")]
+        bounds = np.searchsorted(place[found[0]], np.arange(int(sizes.max(initial=0)) + 1))
+        last = np.full(len(text), -1)
+        for a, b in zip(bounds[:-1], bounds[1:]):  # tokens that start at the same place of their pieces
+            start, end, token = found[:, a:b]
+            before = last[start - 1] if a else np.full(len(start), -1)
+            free = (last[end - 1] < 0) & ((before >= 0) | (a == 0))
+            end, token = end[free], token[free]
+            fit = self._all_fit(before[free], token)
+            last[end[fit] - 1] = token[fit]
+        whole = np.fromiter((self.ranks.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        last[ends[whole >= 0] - 1] = whole[whole >= 0]
+        # Read the encodings off from the ends of all pieces.
+        used, at = np.zeros(len(text) + 1, bool), ends[sizes > 0]
+        while len(at):
+            token = last[at - 1]
+            if (token < 0).any():
+                raise ValueError("the vocabulary lacks a byte of the text")
+            used[at] = True
+            begin = first[at - 1]
+            at = at - self._sizes[token]
+            at = at[at > begin]
+        ids, upto = last[used[1:]].astype(np.int32).tobytes(), 4 * np.cumsum(used)
+        return [ids[a:b] for a, b in zip(upto[ends - sizes].tolist(), upto[ends].tolist())]
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode the words that are new in these texts together, many times faster than one by one, and remember them."""
+        words = set(chain.from_iterable(text.split(" ") for text in texts))
+        new = words - self._words.keys()
+        if len(self._words) + len(new) > CACHED_WORDS:
+            self._words.clear()
+            new = words
+        parts = {word: _SPLIT.findall(" " + word) for word in new if len(word) <= CACHED_WORD_LENGTH and _SOLID.match(word)}
+        pieces = list(set(chain.from_iterable(parts.values())))
+        ids = dict(zip(pieces, self.encode_pieces([piece.encode() for piece in pieces])))
+        for word, of_word in parts.items():
+            self._words[word] = b"".join(map(ids.__getitem__, of_word))
+
     def tokens(self, last: list[int]) -> list[int]:
         """Read the encoding off the last tokens, from the end to the start."""
         out, at = [], len(last)
@@ -161,14 +248,18 @@ class BytePairs:
             if ids is None:
                 ids = self.encode_piece(piece.encode())
                 if len(piece) <= CACHED_WORD_LENGTH:
-                    if len(self._pieces) >= CACHED_WORDS // 2:
+                    if len(self._pieces) >= CACHED_WORDS // 4:
                         self._pieces.clear()
                     self._pieces[piece] = ids
             out += ids
         return out
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text, without special tokens.
+        """Token ids of a text, without special tokens."""
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
+
+    def encode_packed(self, text: str) -> bytes:
+        """Token ids of a text as 32-bit integers in a row.
 
         The split pattern always cuts before a space that a solid character
         follows, so words can be encoded one by one and remembered. A text with
@@ -176,9 +267,9 @@ class BytePairs:
         """
         first, *rest = text.split(" ")
         try:
-            return list(chain(self._encode_part(first), chain.from_iterable(map(self._words.__getitem__, rest))))
+            return _packed(self._encode_part(first)) + b"".join(map(self._words.__getitem__, rest))
         except _LooseSpace:
-            return self._encode_part(text)
+            return _packed(self._encode_part(text))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -229,7 +320,7 @@ def _vocabulary(content: bytes) -> BytePairs:
     return _loaded[key]
 
 
-def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str, arrow: pa.DataType, convert: Callable) -> DataFrame:
+def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str, convert: Callable[[BytePairs, pa.Array], pa.Array]) -> DataFrame:
     """Add column ``name``, computed by the vocabulary from column ``source`` in Arrow batches."""
     spark = df.sparkSession
     ship_package(spark)
@@ -240,8 +331,7 @@ def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(content.value)
         for batch in batches:
-            added = [convert(vocabulary, value.as_py()) for value in batch.column(source)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(added, arrow)], [*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, convert(vocabulary, batch.column(source))], [*batch.schema.names, name])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows(slices(batches, source) if source != "ids" else batches)
@@ -249,18 +339,32 @@ def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str
     return kept.mapInArrow(cut, f"{kept.schema.toDDL()}, {name} {kind}" if kept.columns else f"{name} {kind}")
 
 
+def _encoded(vocabulary: BytePairs, column: pa.Array) -> pa.Array:
+    texts = [text or "" for text in column.to_pylist()]
+    vocabulary.learn(texts)
+    ids = [vocabulary.encode_packed(text) for text in texts]
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(vocabulary: BytePairs, column: pa.Array) -> pa.Array:
+    ids, sizes = column.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(column).to_pylist()
+    ends = np.cumsum([size or 0 for size in sizes]).tolist()
+    return pa.array([None if size is None else vocabulary.decode(ids[end - size : end].tolist()) for end, size in zip(ends, sizes)], pa.binary())
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encode whole texts: adds ``ids`` (array of int) to the rows, in place of any such column.
 
     A null or empty text has no tokens. ``rank_file`` is read by Spark's driver
     and broadcast; its size is that of a vocabulary, whatever the corpus.
     """
-    return _add_column(docs, rank_file, "text", "ids", "array<int>", pa.list_(pa.int32()), lambda v, text: np.array(v.encode(text or ""), np.int32))
+    return _add_column(docs, rank_file, "text", "ids", "array<int>", _encoded)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Decode column ``ids``: adds ``decoded`` (binary), in place of any such column. Null gives null."""
-    return _add_column(encoded, rank_file, "ids", "decoded", "binary", pa.binary(), lambda v, ids: None if ids is None else v.decode(ids))
+    return _add_column(encoded, rank_file, "ids", "decoded", "binary", _decoded)
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
