@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.functions.columns import EMPLOYMENT_SENTINEL
+from riskline.operators.ranking import grouped_medians
 from riskline.sources.raw import is_float, is_numeric, nan_to_null
 
 # Columns that identify a row or hold the label; never model inputs.
@@ -235,15 +236,14 @@ def fit_medians(dataset: DataFrame, numeric: list[T.StructField], accuracy: int
     """
     if not numeric:
         return {}
-    exprs = []
-    for i, f in enumerate(numeric):
-        value = _q(f.name).cast("double")
-        if is_float(f.dataType):
-            value = nan_to_null(value)
-        agg = F.median(value) if accuracy <= 0 else F.percentile_approx(value, 0.5, accuracy)
-        exprs.append(agg.alias(f"q{i}"))
-    row = dataset.agg(*exprs).collect()[0]
-    return {f.name: (float(row[f"q{i}"]) if row[f"q{i}"] is not None else None) for i, f in enumerate(numeric)}
+    values = [nan_to_null(_q(f.name).cast("double")) if is_float(f.dataType) else _q(f.name).cast("double") for f in numeric]
+    if accuracy > 0:
+        row = dataset.agg(*(F.percentile_approx(value, 0.5, accuracy).alias(f"q{i}") for i, value in enumerate(values))).collect()[0]
+        found = {i: row[f"q{i}"] for i in range(len(numeric))}
+    else:
+        pairs = F.array(*(F.struct(F.lit(i).alias("column"), value.alias("value")) for i, value in enumerate(values)))
+        found = {r["column"]: r["median"] for r in grouped_medians(dataset.select(F.inline(pairs)), "column", "value").collect()}
+    return {f.name: None if found.get(i) is None else float(found[i]) for i, f in enumerate(numeric)}
 
 
 def level_counts(dataset: DataFrame, binary: list[str], categorical: list[str]) -> dict[str, dict[str, int]]:

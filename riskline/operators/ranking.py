@@ -37,3 +37,29 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], order_key: str, tie_key:
     inner = Window.partitionBy(*group_cols, bucket_col).orderBy(order_key, tie_key)
     ranked = df.join(offsets, on=[*group_cols, bucket_col], how="inner")
     return ranked.withColumn(out, F.col("__offset") + F.row_number().over(inner) - 1).drop("__offset")
+
+
+# Quantile buckets of the distinct values of each group.
+VALUE_BUCKETS = 256
+
+
+def grouped_medians(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of each group's non-null values: (group, median).
+
+    Rows are counted per distinct value, the values bucketed by approximate
+    quantiles, and the middle rows looked for in the one or two buckets that
+    the bucket counts point to. No task holds all values of a group.
+    """
+    counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    probs = [i / VALUE_BUCKETS for i in range(1, VALUE_BUCKETS)]
+    bounds = counts.groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("__bounds"), F.sum("__n").alias("__all"))
+    bucketed = counts.join(bounds, group).withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
+    upto = Window.partitionBy(group).orderBy("__b")
+    totals = bucketed.groupBy(group, "__all", "__b").agg(F.sum("__n").alias("__in")).withColumn("__before", F.sum("__in").over(upto) - F.col("__in"))
+    # Numbers of the two middle rows, from 0; the same row twice if the count is odd.
+    low, high = F.floor((F.col("__all") - 1) / 2), F.floor(F.col("__all") / 2)
+    middle = totals.filter((F.col("__before") <= high) & (F.col("__before") + F.col("__in") > low)).select(group, "__b", "__before")
+    inner = Window.partitionBy(group, "__b").orderBy(value)
+    ranked = bucketed.join(middle, [group, "__b"]).withColumn("__to", F.col("__before") + F.sum("__n").over(inner))
+    found = ranked.filter((F.col("__to") - F.col("__n") <= high) & (F.col("__to") > low))
+    return found.groupBy(group).agg((F.min(value) * 0.5 + F.max(value) * 0.5).alias("median"))

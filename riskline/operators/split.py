@@ -6,6 +6,8 @@ split's positives are allocated by controlled rounding, so every split holds
 within one row of its share of each label. Rows are ordered within their
 label by md5 of seed and key, and cut by rank; the assignment therefore
 depends on the seed and the key only, never on row order or partitioning.
+Only keys and labels are ranked. What comes back are the md5 values at the
+cuts, so every other column stays where it is.
 """
 
 from __future__ import annotations
@@ -57,22 +59,29 @@ def stratified_split(
     test_size: float = 0.2,
     out: str = "split",
 ) -> DataFrame:
-    """Add a ``split`` column ('train', 'validation' or 'test') to every row."""
-    keyed = df.withColumn("__h", hash_order_key(seed, F.col(key)))
+    """Add a ``split`` column ('train', 'validation' or 'test') to every row.
+
+    Rows that repeat a key get the same split. ``df`` is read for the ranks
+    first, so split a stored table before joining others to it.
+    """
+    keyed = df.select(key, label, hash_order_key(seed, F.col(key)).alias("__h"))
     keyed = keyed.withColumn("__b", hash_bucket(F.col("__h")))
     label_counts = {r[0]: r[1] for r in keyed.groupBy(label).count().collect()}
     sizes = split_sizes(sum(label_counts.values()), val_size, test_size)
     cells = allocate(label_counts, sizes)
     ranked = bucketed_rank(keyed, [label], "__h", key, "__b", out="__r")
-    rank, lab = F.col("__r"), F.col(label)
-    choice = None
-    for value, counts in cells.items():
-        test_cut = counts["test"]
-        val_cut = test_cut + counts["validation"]
-        per_label = F.when(rank < test_cut, "test").when(rank < val_cut, "validation").otherwise("train")
-        cond = lab.isNull() if value is None else lab == F.lit(value)
-        choice = F.when(cond, per_label) if choice is None else choice.when(cond, per_label)
-    return ranked.withColumn(out, choice).drop("__h", "__b", "__r")
+    ranks = {value: (counts["test"], counts["test"] + counts["validation"]) for value, counts in cells.items()}
+    at_cut = F.lit(False)
+    for value, cuts in ranks.items():
+        at_cut |= F.col(label).eqNullSafe(F.lit(value)) & F.col("__r").isin(*cuts)
+    found = {(r[label], r["__r"]): r["__h"] for r in ranked.filter(at_cut).select(label, "__r", "__h").collect()}
+    order, choice = hash_order_key(seed, F.col(key)), F.lit(None).cast("string")
+    for value, cuts in ranks.items():
+        # A cut behind the last row has no md5 value: every row lies before it.
+        test, val = (order < found[value, cut] if (value, cut) in found else F.lit(True) for cut in cuts)
+        per_label = F.when(test, "test").when(val, "validation").otherwise("train")
+        choice = F.when(F.col(label).eqNullSafe(F.lit(value)), per_label).otherwise(choice)
+    return df.withColumn(out, choice)
 
 
 def class_balance(split_df: DataFrame, label: str = "target", split_col: str = "split") -> DataFrame:

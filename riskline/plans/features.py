@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions import columns as C
 from riskline.operators import rollups as R
+from riskline.operators.split import stratified_split
 from riskline.session import job_dir
 from riskline.sources.raw import read_table
 
@@ -68,6 +69,11 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_history_and_ratios(spark, tables_dir, applications(spark, tables_dir, True))
 
 
+def build_split_matrix(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    """The feature matrix with a ``split`` column, assigned before the histories are joined."""
+    return with_history_and_ratios(spark, tables_dir, stratified_split(applications(spark, tables_dir, True), KEY, LABEL, seed=seed))
+
+
 def build_scoring_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled applications with the same features, for scoring."""
     return with_history_and_ratios(spark, tables_dir, applications(spark, tables_dir, False))

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from riskline.operators.encoding import FeatureEncoderModel
 from riskline.operators.metrics import binary_metrics
-from riskline.operators.split import stratified_split
 from riskline.operators.treeshap import Ensemble, explain, staged_margins
 from riskline.plans import features as FE
 from riskline.plans import preprocessing as PP
@@ -96,8 +95,7 @@ def patience_rule(aucs: list[float | None], patience: int) -> tuple[int, int | N
 
 def prepare_training_data(spark: SparkSession, tables_dir: str, work: str, seed: int = SPLIT_SEED) -> TrainingData:
     """Split, write, fit the encoding on train, encode all splits, write."""
-    matrix = FE.build_feature_matrix(spark, tables_dir)
-    split = PP.materialise(spark, stratified_split(matrix, KEY, LABEL, seed=seed), f"{work}/split_matrix")
+    split = PP.materialise(spark, FE.build_split_matrix(spark, tables_dir, seed), f"{work}/split_matrix")
     stages = PP.fit_preprocessing(split.filter(F.col("split") == "train").drop("split"))
     encoded = stages.transform(split).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "features")
     encoded = PP.materialise(spark, encoded, f"{work}/encoded")
@@ -362,8 +360,7 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC, Gini and average precision per split under the latest saved run."""
     bundle = latest_bundle(spark, tables_dir)
-    matrix = FE.build_feature_matrix(spark, tables_dir)
-    split = stratified_split(matrix, KEY, LABEL, seed=SPLIT_SEED)
+    split = FE.build_split_matrix(spark, tables_dir, SPLIT_SEED)
     encoded = bundle.stages.transform(split).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "features")
     scored = explain(encoded, bundle.ensemble, with_shap=False).withColumn("default_probability", F.lit(1.0) / (1 + F.exp(-F.col("margin"))))
     return binary_metrics(scored, "default_probability", LABEL, ["split"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import statistics
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from riskline.operators.encoding import (
     FeatureEncoderModel,
     MissingnessDropper,
     SentinelReplacer,
+    fit_medians,
     split_vocabulary,
 )
 from riskline.plans import preprocessing as PP
@@ -53,6 +55,23 @@ def test_median_mode_codes_and_unseen(spark):
     assert got[9] == [2.5, 0.0] and got[10] == [2.5, 1.0] and got[11] == [2.5, -1.0]
 
 
+def test_medians_equal_sorted_middles(spark):
+    columns = {
+        "even": [float(i * i % 977) for i in range(2000)],
+        "odd": [float(i % 7) for i in range(1999)] + [None],
+        "mostly_one": [5.0] * 1500 + [float(i) for i in range(500)],
+        "halves": [1.0] * 1000 + [4.0] * 1000,
+        "with_nan": [float("nan")] * 1990 + [float(i) for i in range(10)],
+        "empty": [None] * 2000,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    got = fit_medians(df, list(df.schema))
+    for name, values in columns.items():
+        known = [v for v in values if v is not None and v == v]
+        assert got[name] == (statistics.median(known) if known else None)
+    assert set(fit_medians(df.limit(0), list(df.schema)).values()) == {None}
+
+
 def test_pooling_of_rare_levels(spark):
     rows = [(i, f"L{j:02d}") for i, j in enumerate(j for j in range(25) for _ in range(j + 1))]
     df = spark.createDataFrame(rows, "sk_id_curr long, org string")
