@@ -75,6 +75,13 @@ def connect(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of the links (a, b) has one link to a centre or is a centre itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out > 1 OR out = 1 AND into = 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b: long): node, component (its smallest node).
 
@@ -83,17 +90,12 @@ def components(links: DataFrame) -> DataFrame:
     is never gathered in one place. Nodes without links to others are left out.
     """
     links = materialise(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         larger = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         hooked = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a != b")
         links = materialise(hooked.union(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -210,7 +210,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5) -> Dat
     entries = classes.select("node", F.explode("bands").alias("band"))
     common = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("band")
     members = block_pairs(entries.join(common, "band"), "band", "node").select("node", "task", "side").join(classes.select("node", "sketch"), "node")
-    pairs = members.repartition("task").sortWithinPartitions("task").mapInArrow(lambda batches: _likely(batches, threshold), "a long, b long")
+    pairs = members.repartition("task").sortWithinPartitions("task", "node").mapInArrow(lambda batches: _likely(batches, threshold), "a long, b long")
     clusters = materialise(components(pairs), "near-clusters")
 
     tasks = block_pairs(clusters, "component", "node", 256).select("node", "task", "side")
@@ -219,7 +219,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5) -> Dat
     checked = (
         texts.join(tasks, "node")
         .repartition("task")
-        .sortWithinPartitions("task")
+        .sortWithinPartitions("task", "node")
         .mapInArrow(lambda batches: _verified(batches, length, threshold), "node long, links long, to long")
     )
     checked = materialise(checked, "near-links")
