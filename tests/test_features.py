@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,24 @@ def test_matches_sql(spark, job, sql, where):
     assert_same(job(spark, folder), sql, folder)
 
 
+def test_feature_matrix_width_rows_and_values(spark):
+    folder = tables("sf0.001")
+    matrix = FE.build_split_matrix(spark, folder, 42).toPandas()
+    assert len(set(matrix.columns) - {FE.LABEL, "split"}) == 176
+    applications, bureau, payments = (pd.read_parquet(f"{folder}/{t}.parquet") for t in ("application_train", "bureau", "installments_payments"))
+    assert sorted(matrix[FE.KEY]) == sorted(applications["SK_ID_CURR"])
+    for row in matrix.sort_values(FE.KEY).head(5).to_dict("records"):
+        credits = bureau[bureau["SK_ID_CURR"] == row[FE.KEY]]
+        paid = payments[payments["SK_ID_CURR"] == row[FE.KEY]]
+        for name, rows, value in (
+            ("bureau_count", credits, len(credits)),
+            ("bureau_days_credit_max", credits, credits["DAYS_CREDIT"].max()),
+            ("inst_count", paid, len(paid)),
+            ("inst_amt_payment_sum", paid, paid["AMT_PAYMENT"].sum()),
+        ):
+            assert row[name] == pytest.approx(value) if len(rows) else pd.isna(row[name])
+
+
 def test_null_rules(spark):
     rows = [
         # made-up history rows: one applicant with only NULL debts, one NULL key
