@@ -26,6 +26,8 @@ from riskline.session import materialise, ship_package, table_path
 GRAMS = 1 << 16
 UNKNOWN = "und"
 FIT_DOCUMENTS = 20_000
+# A language is fitted on this many of its documents at least, or on all it has.
+FIT_LEAST = 500
 # Neighbouring trigrams share two bytes, so they count for less than independent evidence.
 TRIGRAM_WEIGHT = 0.3
 UNKNOWN_PRIOR = 0.01
@@ -53,14 +55,17 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> dict[str, np.ndarray]:
     """Log probabilities of hashed trigrams for each language of ``labelled`` (text, lang).
 
-    Fits on about ``documents`` random rows at most; the model's size depends on
-    the number of languages only. Rows without a language are ignored.
+    Fits on about ``documents`` random rows, and for rare languages on more: each
+    has about ``FIT_LEAST`` rows, or all of its rows if there are fewer. So every
+    language has a model, however large the table. The model's size depends on the
+    number of languages only. Rows without a language are ignored.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.select("text", "lang").filter("lang IS NOT NULL")
-    rows = labelled.select("lang").count()
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    rows = sum(sizes.values())
     if rows > documents:
-        labelled = labelled.sample(documents / rows, seed=1)
+        labelled = labelled.sampleBy("lang", {x: min(1.0, max(documents / rows, FIT_LEAST / n)) for x, n in sizes.items()}, seed=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

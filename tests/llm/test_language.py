@@ -33,6 +33,12 @@ def test_every_document_and_page(spark):
     assert all(0 <= r.posterior <= 1.0000001 for r in got)
 
 
+def test_rare_languages_have_models_in_large_tables(corpus):
+    # Made-up texts and labels.
+    rows = [(i, "the cat sat on the mat", "en") for i in range(3000)] + [(5000 + i, "kot siedzi na macie", f"x{i}") for i in range(5)]
+    assert sorted(fit_languages(corpus(rows), documents=30)) == ["en", "x0", "x1", "x2", "x3", "x4"]
+
+
 def test_host_and_markup_decide_short_texts(spark, model):
     german = spark.read.parquet(tables() + "/documents.parquet").filter("lang = 'de' AND n_chars > 500").limit(30).collect()
     french = spark.read.parquet(tables() + "/documents.parquet").filter("lang = 'fr' AND n_chars > 500").limit(30).collect()
