@@ -3,22 +3,27 @@
 The model is a trie that starts at the predicted word and goes on to its context,
 the word before it. It is split by predicted word into as many shards as there
 are shuffle partitions, so it grows with the corpus and no machine holds it whole.
-Tokens travel to the shard of their word. There the shard's trie is built from the
-training tokens and asked about all of them, and each document gets the sum.
+Pairs of word and context travel to the shard of their word, once for each slice of
+documents. There the counts of the training pairs add up to the shard's trie. Then
+it is asked about the pairs of one slice after the other, and each document gets the sum.
 
 In a shard, a level is a sorted sequence of integers in Elias-Fano coding, memory
-mapped, beside smoothed log probabilities of one byte each. A context is searched
-among the successors of its word's own position.
+mapped, beside smoothed log counts of one byte each. A context is searched among
+the successors of its word's own position.
 
 Probabilities are counts with a Dirichlet prior in proportion to the word's
 frequency: (count(context, word) + S * p(word)) / (count(context) + S), where
-p(word) = (count(word) + 1) / (tokens + words + 1). Contexts are told apart by
-20 bits of their hash: a frequent word has a context of its own, rare ones share.
+p(word) = (count(word) + 1) / (tokens + words + 1). Every word of a text is the
+context of one token, and the begin of a text is one as often as its end is a token.
+So the divisors of a text come from the counts of its own tokens, in their shards.
 """
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +32,17 @@ from pyspark.sql import functions as F
 
 from riskline.llm.elias_fano import EliasFano, mapped
 from riskline.llm.words import Words, slices
-from riskline.session import materialise, ship_package, table_path
+from riskline.session import ship_package, table_path
 
-CONTEXT_BITS = 20
-CONTEXTS = 1 << CONTEXT_BITS
 STRENGTH = 20.0
-SMALLEST = 4096
+# Counts are added up, and rows kept in memory, up to these sizes.
+PILE = 1 << 20
+IN_MEMORY = 32 << 20
 _BEGIN, _END = np.uint64(0x5BF0_3635_16F9_D2A1), np.uint64(0x9E1D_4C11_7A38_60B7)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens (the words of each text, then an end), their contexts, and tokens for each text."""
+    """Hashes of all tokens (the words of each text, then an end), those of their contexts, and tokens for each text."""
     words = Words(texts, lower=True)
     counts = words.counts + 1
     ends = np.cumsum(counts)
@@ -47,44 +52,53 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[inside] = words.hashes()
     before = np.concatenate([[_BEGIN], tokens[:-1]])
     before[ends[:-1]] = _BEGIN
-    return tokens, (before >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64), counts
+    return tokens, before, counts
 
 
-def corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, int, float]:
-    """From all training tokens: how often each context occurs, the number of tokens, and about how many words differ.
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows start in sorted columns."""
+    fresh = np.ones(len(columns[0]), bool)
+    if len(fresh):
+        fresh[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(fresh)
 
-    The last is estimated from the smallest hashes, to 2 %. What reaches
-    Spark's driver has a fixed size.
-    """
+
+def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sort rows of keys and a number, and add up the numbers of equal keys."""
+    *keys, times = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    starts = _starts(*keys)
+    return *(k[starts] for k in keys), np.add.reduceat(times[order], starts) if len(starts) else times
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each token (``word``, a hash) occurs in the documents that are not ``held_out``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, smallest = np.zeros(CONTEXTS, np.int64), np.zeros(0, np.uint64)
+        parts = []
         for batch in slices(batches, "text"):
-            trained = np.flatnonzero(~batch.column("held_out").to_numpy(zero_copy_only=False))
-            if len(trained):
-                tokens, contexts, _ = _tokens(batch.column("text").take(pa.array(trained)))
-                totals += np.bincount(contexts, minlength=CONTEXTS)
-                low = tokens if len(smallest) < SMALLEST else tokens[tokens < smallest[-1]]
-                smallest = np.unique(np.concatenate([smallest, low]))[:SMALLEST]
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen]), pa.nulls(len(seen), pa.int64())], ["context", "times", "small"])
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(smallest), pa.int64()), pa.nulls(len(smallest), pa.int64()), pa.array((smallest >> np.uint64(1)).astype(np.int64))], ["context", "times", "small"])
-
-    found = materialise(docs.mapInArrow(count, "context long, times long, small long"), "context-counts")
-    counts = found.filter("context IS NOT NULL").groupBy("context").agg(F.sum("times").alias("times")).toArrow()
-    totals = np.zeros(CONTEXTS, np.int64)
-    totals[counts.column("context").to_numpy()] = counts.column("times").to_numpy()
-    small = [r.small for r in found.filter("small IS NOT NULL").select("small").distinct().orderBy("small").limit(SMALLEST).collect()]
-    words = len(small) if len(small) < SMALLEST else (SMALLEST - 1) / ((small[-1] + 1) / 2.0**63)
-    return totals, int(totals.sum()), float(words)
+            parts.append(np.unique(_tokens(batch.column("text"))[0], return_counts=True))
+            if sum(len(p[0]) for p in parts) >= PILE:
+                yield rows(parts)
+                parts = []
+        if parts:
+            yield rows(parts)
+
+    def rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        words, times = _add_up(parts)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
+
+    counted = docs.filter("NOT held_out").select("text").mapInArrow(count, "word long, times long")
+    return counted.groupBy("word").agg(F.sum("times").alias("times"))
 
 
 class Quantised:
-    """Numbers in one byte each, by the means of 256 groups of equal size."""
+    """Numbers in one byte each, by the means of 256 groups of equal width."""
 
     def __init__(self, values: np.ndarray):
-        edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1])) if len(values) else np.zeros(0)
-        codes = np.searchsorted(edges, values).astype(np.uint8)
+        low, high = (values.min(), values.max()) if len(values) else (0.0, 0.0)
+        codes = np.minimum((values - low) * (256 / max(high - low, 1e-9)), 255).astype(np.uint8)
         sums, sizes = np.bincount(codes, values, 256), np.bincount(codes, minlength=256)
         self.means, self.codes = sums / np.maximum(1, sizes), mapped(codes)
 
@@ -93,53 +107,77 @@ class Quantised:
 
 
 class Trie:
-    """Words of one shard, each with the contexts it was seen in."""
-
-    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, context_counts: np.ndarray, total: int, words: float):
-        known, place, self.counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        self.words = EliasFano(known)
-        self.context_counts, self.mass = context_counts, total + words + 1
-        pairs, times = np.unique((place.astype(np.uint64) << np.uint64(CONTEXT_BITS)) | contexts.astype(np.uint64), return_counts=True)
-        self.pairs = EliasFano(pairs)
-        word, context = (pairs >> np.uint64(CONTEXT_BITS)).astype(np.int64), (pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
-        prior = STRENGTH * (self.counts[word] + 1) / self.mass
-        self.seen = Quantised(np.log10((times + prior) / (context_counts[context] + STRENGTH)))
+    """Words of one shard, each with the contexts it was seen in.
+
+    Takes each pair of word and context once, in order, with its count.
+    """
+
+    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, times: np.ndarray, mass: float):
+        starts = _starts(tokens)
+        self.mass, self.words = mass, EliasFano(tokens[starts])
+        self.counts = np.add.reduceat(times, starts) if len(starts) else times
+        place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(tokens))))
+        known, rank = np.unique(contexts, return_inverse=True)
+        self.contexts = EliasFano(known)
+        self.pairs = EliasFano(place * len(known) + rank)
+        self.seen = Quantised(np.log10(times + self._prior(self.counts)[place]))
+
+    def _prior(self, times: np.ndarray) -> np.ndarray:
+        return STRENGTH * (times + 1) / self.mass
+
+    def count(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word in the trie (or -1), and how often it was seen in training."""
+        place = self.words.find(words)
+        return place, np.where(place >= 0, np.append(self.counts, 0)[place], 0)
 
     def look_up(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token was seen in training, and its log10 probability after its context."""
-        place = self.words.find(tokens)
-        times = np.where(place >= 0, np.append(self.counts, 0)[place], 0)
-        pair = np.where(place >= 0, self.pairs.find((np.maximum(place, 0).astype(np.uint64) << np.uint64(CONTEXT_BITS)) | contexts.astype(np.uint64)), -1)
-        scores = np.log10(STRENGTH * (times + 1) / self.mass / (self.context_counts[contexts] + STRENGTH))
-        scores[pair >= 0] = self.seen[pair[pair >= 0]]
-        return times, scores
+        """How often each token was seen in training, and its part of the text's log10 probability.
+
+        That is the dividend of its own probability and the divisor of the next
+        token's. Equal tokens have to stand together.
+        """
+        starts = _starts(tokens)
+        sizes = np.diff(np.append(starts, len(tokens)))
+        place, times = self.count(tokens[starts])
+        scores = np.repeat(np.log10(self._prior(times)), sizes)
+        place, rank = np.repeat(place, sizes), self.contexts.find(contexts)
+        both = np.flatnonzero((place >= 0) & (rank >= 0))
+        pair = self.pairs.find(place[both] * self.contexts.size + rank[both])
+        scores[both[pair >= 0]] = self.seen[pair[pair >= 0]]
+        return np.repeat(times, sizes), scores - np.repeat(np.log10(times + STRENGTH), sizes)
+
+
+def _shard_of(tokens: np.ndarray, contexts: np.ndarray, shards: int) -> np.ndarray:
+    return (tokens % np.uint64(shards)).astype(np.int64)
 
 
 def _route(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Send tokens to the shard of their word: a row for each shard and slice of documents."""
+    """Send pairs of word and context to their shard: a row for each shard and slice of documents, each pair once in it."""
     for batch in slices(batches, "text"):
         tokens, contexts, counts = _tokens(batch.column("text"))
         owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint16), counts)
-        shard = (tokens % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((tokens, shard))
-        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+        shard = _shard_of(tokens, contexts, shards)
+        order = np.lexsort((contexts, tokens, shard))
+        tokens, contexts, owner, shard = tokens[order], contexts[order], owner[order], shard[order]
+        pairs = _starts(tokens, contexts)
+        repeats = np.diff(np.append(pairs, len(tokens))).astype(np.uint32)
+        bounds = np.searchsorted(shard, np.arange(shards + 1))
+        pair_bounds = np.searchsorted(pairs, bounds)
         held = np.packbits(batch.column("held_out").to_numpy(zero_copy_only=False)).tobytes()
-        narrow = contexts.astype(np.uint32)
         rows = []
         names = batch.column("doc_id").to_pylist()
         for k in np.flatnonzero(np.diff(bounds)):
-            mine = order[bounds[k] : bounds[k + 1]]
-            # Contexts as 16 + 8 bits.
-            packed = (narrow[mine] & np.uint32(0xFFFF)).astype(np.uint16).tobytes() + (narrow[mine] >> np.uint32(16)).astype(np.uint8).tobytes()
+            mine = slice(pair_bounds[k], pair_bounds[k + 1])
             rows.append(
                 {
                     "shard": int(k),
                     "row": batch.column("row")[0].as_py(),
                     "documents": batch.num_rows,
                     "held_out": held,
-                    "tokens": tokens[mine].tobytes(),
-                    "contexts": packed,
-                    "owners": owner[mine].tobytes(),
+                    "tokens": tokens[pairs[mine]].tobytes(),
+                    "contexts": contexts[pairs[mine]].tobytes(),
+                    "repeats": repeats[mine].tobytes(),
+                    "owners": owner[bounds[k] : bounds[k + 1]].tobytes(),
                     "doc_ids": None if rows else names,  # one of a slice's rows names its documents
                 }
             )
@@ -148,32 +186,42 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
 
 _ROUTED = pa.schema(
     [("shard", pa.int32()), ("row", pa.int64()), ("documents", pa.int32())]
-    + [(name, pa.binary()) for name in ("held_out", "tokens", "contexts", "owners")]
+    + [(name, pa.binary()) for name in ("held_out", "tokens", "contexts", "repeats", "owners")]
     + [("doc_ids", pa.list_(pa.int64()))]
 )
-_SCORED = pa.schema([("row", pa.int64()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary()), ("words", pa.int64())])
-
-
-def _shard_scores(rows: list[dict], context_counts: np.ndarray, total: int, words: float) -> Iterator[pa.RecordBatch]:
-    tokens = np.concatenate([np.frombuffer(r["tokens"], np.uint64) for r in rows])
-    contexts, trained = np.empty(len(tokens), np.int32), np.empty(len(tokens), bool)
-    at = 0
-    for r in rows:
-        owner = np.frombuffer(r["owners"], np.uint16)
-        n = len(owner)
-        low, high = np.frombuffer(r["contexts"], np.uint16, n), np.frombuffer(r["contexts"], np.uint8, n, 2 * n)
-        contexts[at : at + n] = low.astype(np.int32) | (high.astype(np.int32) << 16)
-        trained[at : at + n] = np.unpackbits(np.frombuffer(r["held_out"], np.uint8))[owner] == 0
-        at += n
-    trie = Trie(tokens[trained], contexts[trained], context_counts, total, words)
-    yield pa.RecordBatch.from_pylist([{"words": trie.words.size}], _SCORED)
-    at = 0
-    for r in rows:
-        owner = np.frombuffer(r["owners"], np.uint16)
-        times, scores = trie.look_up(tokens[at : at + len(owner)], contexts[at : at + len(owner)])
-        at += len(owner)
-        sums = np.stack([np.bincount(owner, x, r["documents"]) for x in (np.ones(len(owner)), times > 0, np.log10(times + 1.0), scores)])
-        yield pa.RecordBatch.from_pylist([{"row": r["row"], "held_out": r["held_out"], "doc_ids": r["doc_ids"], "sums": sums.tobytes()}], _SCORED)
+_SCORED = pa.schema([("row", pa.int64()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, ...]:
+    tokens, contexts = (np.frombuffer(row[name], np.uint64) for name in ("tokens", "contexts"))
+    return tokens, contexts, np.frombuffer(row["repeats"], np.uint32).astype(np.int64), np.frombuffer(row["owners"], np.uint16)
+
+
+def _shard_scores(rows: Iterator[dict], mass: float) -> Iterator[pa.RecordBatch]:
+    """Build a shard's trie while its rows pass into a file, then read them again and score them."""
+    none = np.zeros(0, np.uint64)
+    parts, waiting, n = [(none, none, np.zeros(0, np.int64))], 0, 0
+    with tempfile.SpooledTemporaryFile(IN_MEMORY) as file:
+        for row in rows:
+            pickle.dump(row, file)
+            n += 1
+            tokens, contexts, repeats, owners = _unpack(row)
+            trained = np.unpackbits(np.frombuffer(row["held_out"], np.uint8))[owners] == 0
+            times = np.add.reduceat(trained, np.cumsum(repeats) - repeats, dtype=np.int64)
+            parts.append((tokens[times > 0], contexts[times > 0], times[times > 0]))
+            waiting += len(tokens)
+            if waiting >= max(PILE, len(parts[0][0])):
+                parts, waiting = [_add_up(parts)], 0
+        trie = Trie(*_add_up(parts), mass)
+        del parts
+        file.seek(0)
+        for _ in range(n):
+            row = pickle.load(file)
+            tokens, contexts, repeats, owners = _unpack(row)
+            times, scores = trie.look_up(tokens, contexts)
+            each = (np.ones(len(tokens)), times > 0, np.log10(times + 1.0), scores)
+            sums = np.stack([np.bincount(owners, np.repeat(x, repeats), row["documents"]) for x in each])
+            yield pa.RecordBatch.from_pylist([{"row": row["row"], "held_out": row["held_out"], "doc_ids": row["doc_ids"], "sums": sums.tobytes()}], _SCORED)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,34 +262,27 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     numbered = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).withColumn("row", F.monotonically_increasing_id())
-    context_counts, total, words = corpus_statistics(numbered.select("text", "held_out"))
-    counts = spark.sparkContext.broadcast(context_counts)
+    total, words = word_counts(numbered).agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
+    mass = total + words + 1
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if held and held[-1]["shard"] != row["shard"]:
-                    yield from _shard_scores(held, counts.value, total, words)
-                    held = []
-                held.append(row)
-        if held:
-            yield from _shard_scores(held, counts.value, total, words)
-
-    schema = "shard int, row long, documents int, held_out binary, tokens binary, contexts binary, owners binary, doc_ids array<long>"
+        rows = (row for batch in batches for part in range(batch.num_rows) for row in batch.slice(part, 1).to_pylist())
+        for _, mine in groupby(rows, lambda row: row["shard"]):
+            yield from _shard_scores(mine, mass)
+
+    schema = "shard int, row long, documents int, held_out binary, tokens binary, contexts binary, repeats binary, owners binary, doc_ids array<long>"
     routed = numbered.mapInArrow(lambda batches: _route(batches, shards), schema)
-    schema = "row long, held_out binary, doc_ids array<long>, sums binary, words long"
-    scored = materialise(routed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema), "token-scores")
-    distinct = scored.agg(F.sum("words")).first()[0] or 0
-    sums = scored.filter("row IS NOT NULL").drop("words").repartition("row").sortWithinPartitions("row")
+    schema = "row long, held_out binary, doc_ids array<long>, sums binary"
+    scored = routed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema)
+    sums = scored.repartition("row").sortWithinPartitions("row")
     return sums.mapInArrow(_documents, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double").select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"),
         "score",
     )
 

@@ -6,12 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from data_paths import odd_tables, tables
 from pyspark.sql import functions as F
 
 from riskline.llm.elias_fano import EliasFano
 from riskline.llm.language_model import document_scores, score_texts
+from riskline.llm.words import Words
 
 
 def tokens(text):
@@ -46,6 +48,30 @@ def test_counts_base_and_held_out_gain(spark, folder):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def by_hand(texts, text):
+    """Log10 probability of a text under the bigram model of others, from plain counts."""
+    pairs = Counter(p for t in texts for p in zip(["<begin>", *tokens(t)], tokens(t)))
+    words, contexts = Counter(), Counter()
+    for (context, word), n in pairs.items():
+        words[word] += n
+        contexts[context] += n
+    mass = words.total() + len(words) + 1
+    asked = zip(["<begin>", *tokens(text)], tokens(text))
+    return sum(math.log10((pairs[c, w] + 20 * (words[w] + 1) / mass) / (contexts[c] + 20)) for c, w in asked)
+
+
+def test_contexts_with_similar_hashes_stay_apart(corpus):
+    names = [f"w{i}" for i in range(20_000)]
+    high = Words(pa.array([" ".join(names)])).hashes() >> np.uint64(44)
+    order = np.argsort(high, kind="stable")
+    at = np.flatnonzero(np.diff(high[order]) == 0)[0]
+    one, other = names[order[at]], names[order[at + 1]]
+    texts = [f"{one} yes"] * 50 + [f"{other} no"] * 50  # made-up texts
+    asked = [f"{one} no", f"{other} yes", f"{one} yes", "new"]
+    got = {r.doc_id: r.score for r in score_texts(corpus(list(enumerate(texts + asked))), F.col("doc_id") >= 100).collect()}
+    assert [got[100 + i] for i in range(4)] == pytest.approx([by_hand(texts, t) for t in asked], abs=0.01)
+
+
 def test_odd_rows(corpus):
     docs = corpus([(1, None), (2, ""), (3, "a B"), (3, "a B"), (None, "a b"), (4, "the " * 40_000)]).withColumns({"row": F.lit("x"), "held_out": F.lit(1)})
     got = score_texts(docs, F.col("doc_id") == 3).collect()
