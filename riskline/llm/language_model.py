@@ -1,10 +1,10 @@
 """Score texts with a bigram language model learned from the same corpus.
 
 The model is a trie that starts at the predicted word and goes on to its context,
-the word before it. It is split by predicted word into as many shards as there
-are shuffle partitions, so it grows with the corpus and no machine holds it whole.
-Pairs of word and context travel to the shard of their word, once for each slice of
-documents. There the counts of the training pairs add up to the shard's trie. Then
+the word before it. It is split by predicted word into shards, whose number grows
+with the corpus, so no machine holds it whole. The pairs of a frequent word are spread
+over all shards by their context, and the word's count is known to each of them.
+Pairs of word and context travel to their shard, once for each slice of documents. There the counts of the training pairs add up to the shard's trie. Then
 it is asked about the pairs of one slice after the other, and each document gets the sum.
 
 In a shard, a level is a sorted sequence of integers in Elias-Fano coding, memory
@@ -31,10 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm.elias_fano import EliasFano, mapped
-from riskline.llm.words import Words, slices
-from riskline.session import ship_package, table_path
+from riskline.llm.words import Words, mix, slices
+from riskline.session import materialise, ship_package, table_path
 
 STRENGTH = 20.0
+# A shard learns from about this many tokens at most.
+SHARD_TOKENS = 2_000_000
 # Counts are added up, and rows kept in memory, up to these sizes.
 PILE = 1 << 20
 IN_MEMORY = 32 << 20
@@ -106,16 +108,39 @@ class Quantised:
         return self.means[self.codes[index]]
 
 
+class Frequent:
+    """Words too frequent for one shard, in order, with their counts in training."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray):
+        order = np.argsort(words)
+        self.words, self.times = words[order], times[order]
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are frequent, and the places of these."""
+        if not len(self.words):
+            return np.zeros(len(words), bool), np.zeros(0, np.int64)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        found = self.words[place] == words
+        return found, place[found]
+
+    def counts_or(self, words: np.ndarray, times: np.ndarray) -> np.ndarray:
+        found, place = self.find(words)
+        times = times.copy()
+        times[found] = self.times[place]
+        return times
+
+
 class Trie:
     """Words of one shard, each with the contexts it was seen in.
 
-    Takes each pair of word and context once, in order, with its count.
+    Takes each pair of word and context once, in order, with its count, and the
+    counts of the ``frequent`` words, of which other shards hold pairs too.
     """
 
-    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, times: np.ndarray, mass: float):
+    def __init__(self, tokens: np.ndarray, contexts: np.ndarray, times: np.ndarray, mass: float, frequent: Frequent):
         starts = _starts(tokens)
-        self.mass, self.words = mass, EliasFano(tokens[starts])
-        self.counts = np.add.reduceat(times, starts) if len(starts) else times
+        self.mass, self.words, self.frequent = mass, EliasFano(tokens[starts]), frequent
+        self.counts = frequent.counts_or(tokens[starts], np.add.reduceat(times, starts) if len(starts) else times)
         place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(tokens))))
         known, rank = np.unique(contexts, return_inverse=True)
         self.contexts = EliasFano(known)
@@ -128,7 +153,7 @@ class Trie:
     def count(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word in the trie (or -1), and how often it was seen in training."""
         place = self.words.find(words)
-        return place, np.where(place >= 0, np.append(self.counts, 0)[place], 0)
+        return place, self.frequent.counts_or(words, np.where(place >= 0, np.append(self.counts, 0)[place], 0))
 
     def look_up(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each token was seen in training, and its part of the text's log10 probability.
@@ -147,16 +172,19 @@ class Trie:
         return np.repeat(times, sizes), scores - np.repeat(np.log10(times + STRENGTH), sizes)
 
 
-def _shard_of(tokens: np.ndarray, contexts: np.ndarray, shards: int) -> np.ndarray:
-    return (tokens % np.uint64(shards)).astype(np.int64)
+def _shard_of(tokens: np.ndarray, contexts: np.ndarray, shards: int, frequent: Frequent) -> np.ndarray:
+    spread, _ = frequent.find(tokens)
+    keys = tokens.copy()
+    keys[spread] = mix(tokens[spread] + mix(contexts[spread]))
+    return (keys % np.uint64(shards)).astype(np.int64)
 
 
-def _route(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -> Iterator[pa.RecordBatch]:
     """Send pairs of word and context to their shard: a row for each shard and slice of documents, each pair once in it."""
     for batch in slices(batches, "text"):
         tokens, contexts, counts = _tokens(batch.column("text"))
         owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint16), counts)
-        shard = _shard_of(tokens, contexts, shards)
+        shard = _shard_of(tokens, contexts, shards, frequent)
         order = np.lexsort((contexts, tokens, shard))
         tokens, contexts, owner, shard = tokens[order], contexts[order], owner[order], shard[order]
         pairs = _starts(tokens, contexts)
@@ -197,7 +225,7 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     return tokens, contexts, np.frombuffer(row["repeats"], np.uint32).astype(np.int64), np.frombuffer(row["owners"], np.uint16)
 
 
-def _shard_scores(rows: Iterator[dict], mass: float) -> Iterator[pa.RecordBatch]:
+def _shard_scores(rows: Iterator[dict], mass: float, frequent: Frequent) -> Iterator[pa.RecordBatch]:
     """Build a shard's trie while its rows pass into a file, then read them again and score them."""
     none = np.zeros(0, np.uint64)
     parts, waiting, n = [(none, none, np.zeros(0, np.int64))], 0, 0
@@ -212,7 +240,7 @@ def _shard_scores(rows: Iterator[dict], mass: float) -> Iterator[pa.RecordBatch]
             waiting += len(tokens)
             if waiting >= max(PILE, len(parts[0][0])):
                 parts, waiting = [_add_up(parts)], 0
-        trie = Trie(*_add_up(parts), mass)
+        trie = Trie(*_add_up(parts), mass, frequent)
         del parts
         file.seek(0)
         for _ in range(n):
@@ -262,17 +290,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     numbered = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).withColumn("row", F.monotonically_increasing_id())
-    total, words = word_counts(numbered).agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
+    counted = materialise(word_counts(numbered), "word-counts")
+    total, words = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
     mass = total + words + 1
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_TOKENS, 1)
+    # Words with a quarter of a shard's share or more: at most four for each shard.
+    often = counted.filter(F.col("times") * (4 * shards) >= total).toArrow()
+    frequent = spark.sparkContext.broadcast(Frequent(often.column("word").to_numpy().view(np.uint64), often.column("times").to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in range(batch.num_rows) for row in batch.slice(part, 1).to_pylist())
         for _, mine in groupby(rows, lambda row: row["shard"]):
-            yield from _shard_scores(mine, mass)
+            yield from _shard_scores(mine, mass, frequent.value)
 
     schema = "shard int, row long, documents int, held_out binary, tokens binary, contexts binary, repeats binary, owners binary, doc_ids array<long>"
-    routed = numbered.mapInArrow(lambda batches: _route(batches, shards), schema)
+    routed = numbered.mapInArrow(lambda batches: _route(batches, shards, frequent.value), schema)
     schema = "row long, held_out binary, doc_ids array<long>, sums binary"
     scored = routed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema)
     sums = scored.repartition("row").sortWithinPartitions("row")

@@ -11,6 +11,7 @@ import pytest
 from data_paths import odd_tables, tables
 from pyspark.sql import functions as F
 
+from riskline.llm import language_model
 from riskline.llm.elias_fano import EliasFano
 from riskline.llm.language_model import document_scores, score_texts
 from riskline.llm.words import Words
@@ -72,6 +73,20 @@ def test_contexts_with_similar_hashes_stay_apart(corpus):
     assert [got[100 + i] for i in range(4)] == pytest.approx([by_hand(texts, t) for t in asked], abs=0.01)
 
 
+def test_frequent_words_spread_over_shards(corpus):
+    texts = [f"the w{i} the w{i + 1} end" for i in range(300)]  # made-up texts
+    sent = []
+    the = Words(pa.array(["the"])).hashes()[0]
+    batch = pa.RecordBatch.from_pydict({"row": range(300), "doc_id": range(300), "held_out": [False] * 300, "text": texts})
+    frequent = language_model.Frequent(np.array([the]), np.array([600]))
+    for routed in language_model._route(iter([batch]), 8, frequent):
+        sent += [int((np.frombuffer(t, np.uint64) == the).sum()) for t in routed.column("tokens").to_pylist()]
+    assert len(sent) == 8 and max(sent) < 2 * sum(sent) / 8
+    asked = ["the w5 the end", "w7 the new"]
+    got = {r.doc_id: r.score for r in score_texts(corpus(list(enumerate(texts + asked))), F.col("doc_id") >= 300).collect()}
+    assert [got[300], got[301]] == pytest.approx([by_hand(texts, t) for t in asked], abs=0.05)
+
+
 def test_odd_rows(corpus):
     docs = corpus([(1, None), (2, ""), (3, "a B"), (3, "a B"), (None, "a b"), (4, "the " * 40_000)]).withColumns({"row": F.lit("x"), "held_out": F.lit(1)})
     got = score_texts(docs, F.col("doc_id") == 3).collect()
