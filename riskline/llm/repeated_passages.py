@@ -9,6 +9,8 @@
 3. The segments are streamed against their shard's index: backward search finds
    how far back from each word a sequence still occurs twice. Stretches of
    ``length`` words or more are reported as intervals.
+   An anchor with too many words for one index has its windows counted by their
+   hashes instead, so that they spread over all tasks.
 4. Intervals return to all documents that hold the segment.
 """
 
@@ -90,11 +92,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, wanted in zip(words.first, batch.column("wanted").to_pylist()):
             for s in wanted:
                 at = first + s["start"]
-                rows.append({"anchor": s["anchor"], "digest": s["digest"], "copies": s["copies"], "words": hashes[at : at + s["words"]].tobytes()})
+                rows.append({"anchor": s["anchor"], "digest": s["digest"], "copies": s["copies"], "large": s["large"], "words": hashes[at : at + s["words"]].tobytes()})
         yield pa.RecordBatch.from_pylist(rows, _CUT)
 
 
-_CUT = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("copies", pa.int64()), ("words", pa.binary())])
+_CUT = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("copies", pa.int64()), ("large", pa.bool_()), ("words", pa.binary())])
 
 
 def _search(table: pa.Table, length: int) -> pa.RecordBatch:
@@ -135,6 +137,29 @@ def _indexed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield _search(pa.Table.from_batches(held), length)
 
 
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of all windows of the segments."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = batch.column("words").to_pylist()
+        hashes = sequence_hashes(mix(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64)), length)
+        lengths = np.array([len(w) // 4 for w in words])
+        windows = lengths - length + 1
+        segment = np.repeat(np.arange(len(words)), windows)
+        begins = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+        window = hashes[(np.cumsum(lengths) - lengths)[segment] + begins]
+        names = [batch.column(c).take(pa.array(segment)) for c in ("anchor", "digest", "copies")]
+        yield pa.RecordBatch.from_arrays([*names, pa.array(begins.astype(np.int32)), pa.array(window.view(np.int64))], ["anchor", "digest", "copies", "begins", "window"])
+
+
+def _repeated_windows(cut: DataFrame, length: int) -> DataFrame:
+    """Windows of the segments that occur at least twice, by their hashes and anchors."""
+    windows = cut.mapInArrow(lambda b: _windows(b, length), "anchor long, digest long, copies long, begins int, window long")
+    often = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).filter("times > 1")
+    return windows.join(often, ["anchor", "window"], "left_semi").select("anchor", "digest", "begins", (F.col("begins") + length).alias("stops"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
@@ -159,7 +184,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     judged on the texts as given. Returns one row per input row: doc_id, n_words,
     n_removed and kept, the other words joined by single spaces. A null text has
     no words. Repeated rows repeat each other's passages. Words are compared by
-    32-bit hashes in runs of ``length``, anchors and whole segments by 64 bits.
+    32-bit hashes in runs of ``length``, anchors and whole segments by 64 bits; runs
+    around a very common anchor by 64 bits more.
     """
     if not ANCHOR < length <= 48:
         raise ValueError("length has to be from 17 to 48")
@@ -171,9 +197,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
 
     one = F.min_by(F.struct("doc", "start", "words"), "doc").alias("one")
     distinct = repeated.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), one)
-    wanted = distinct.groupBy(F.col("one.doc").alias("doc")).agg(F.collect_list(F.struct("anchor", "digest", "copies", "one.start", "one.words")).alias("wanted"))
-    cut = texts.select("doc", "text").join(wanted, "doc").select("text", "wanted").mapInArrow(_cut, "anchor long, digest long, copies long, words binary")
-    found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _indexed(b, length), "anchor long, digest long, begins int, stops int")
+    large = repeated.groupBy("anchor").agg(F.sum("words").alias("size")).filter(F.col("size") > INDEX_WORDS)
+    large = materialise(large.select("anchor", F.lit(True).alias("large")), "common-anchors")
+    distinct = distinct.join(large, "anchor", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    wanted = distinct.groupBy(F.col("one.doc").alias("doc")).agg(F.collect_list(F.struct("anchor", "digest", "copies", "large", "one.start", "one.words")).alias("wanted"))
+    cut = texts.select("doc", "text").join(wanted, "doc").select("text", "wanted").mapInArrow(_cut, "anchor long, digest long, copies long, large boolean, words binary")
+    common = not large.isEmpty()
+    if common:
+        cut = materialise(cut, "segment-words")
+    found = cut.filter("NOT large").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _indexed(b, length), "anchor long, digest long, begins int, stops int")
+    if common:
+        found = found.unionByName(_repeated_windows(cut.filter("large"), length))
     found = materialise(found.groupBy("anchor", "digest").agg(F.collect_set(F.struct("begins", "stops")).alias("stretches")), "repeated-stretches")
 
     span = F.struct((F.col("start") + F.col("stretch.begins")).alias("start"), (F.col("start") + F.col("stretch.stops")).alias("stop"))

@@ -10,6 +10,7 @@ import pytest
 from data_paths import odd_tables, tables
 from pyspark.sql import functions as F
 
+from riskline.llm import repeated_passages
 from riskline.llm.fm_index import FMIndex
 from riskline.llm.repeated_passages import documents_without_repeats, remove_repeated_passages
 
@@ -47,6 +48,28 @@ def test_same_as_counting_all_windows(spark, folder):
     assert got == want
 
 
+def test_no_index_holds_a_very_common_anchor(corpus, monkeypatch):
+    random.seed(6)
+    word = lambda: str(random.randrange(10**9))
+    passage = [word() for _ in range(40)]
+    texts = [" ".join([*(word() for _ in range(30)), *passage[i % 4 :], *(word() for _ in range(30))]) for i in range(200)]
+    texts += [" ".join(passage[:20] + [word() for _ in range(30)]), "loop " * 200, texts[0]]
+    index = repeated_passages._indexed
+
+    def small_only(batches, length):
+        words, batches = Counter(), list(batches)
+        for batch in batches:
+            for anchor, held in zip(batch.column("anchor").to_pylist(), batch.column("words").to_pylist()):
+                words[anchor] += len(held) // 4
+        assert max(words.values(), default=0) <= 2000
+        yield from index(iter(batches), length)
+
+    monkeypatch.setattr(repeated_passages, "INDEX_WORDS", 2000)
+    monkeypatch.setattr(repeated_passages, "_indexed", small_only)
+    got = sorted(remove_repeated_passages(corpus(list(enumerate(texts)))).collect())
+    assert [(r.n_words, r.n_removed, r.kept) for r in got] == by_hand(texts)
+
+
 def test_odd_rows(corpus):
     random.seed(5)
     word = lambda: str(random.randrange(10**9))
