@@ -87,6 +87,12 @@ def test_frequent_words_spread_over_shards(corpus):
     assert [got[300], got[301]] == pytest.approx([by_hand(texts, t) for t in asked], abs=0.05)
 
 
+def test_smoothing_counts_all_words_exactly(corpus):
+    texts = [" ".join(f"w{i}" for i in range(at, at + 100)) for at in range(0, 9000, 100)]  # made-up texts
+    got = score_texts(corpus(list(enumerate([*texts, "new"]))), F.col("doc_id") == 90).filter("held_out").first()
+    assert got.score == pytest.approx(by_hand(texts, "new"), abs=1e-6)
+
+
 def test_odd_rows(corpus):
     docs = corpus([(1, None), (2, ""), (3, "a B"), (3, "a B"), (None, "a b"), (4, "the " * 40_000)]).withColumns({"row": F.lit("x"), "held_out": F.lit(1)})
     got = score_texts(docs, F.col("doc_id") == 3).collect()
