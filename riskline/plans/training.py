@@ -113,9 +113,9 @@ def _weighted_train(data: TrainingData) -> DataFrame:
     return train.select(array_to_vector("features").alias("fv"), F.col(LABEL).cast("double").alias("label"), weight.alias("w"))
 
 
-def round_aucs(data: TrainingData, ensemble: Ensemble, first_round: int) -> list[float | None]:
+def round_aucs(encoded: DataFrame, ensemble: Ensemble, first_round: int) -> list[float | None]:
     """Exact validation AUC of the ensemble's prefixes from ``first_round`` on."""
-    val = data.encoded.filter(F.col("split") == "validation").select(LABEL, "features")
+    val = encoded.filter(F.col("split") == "validation").select(LABEL, "features")
     staged = staged_margins(val, ensemble).select(LABEL, F.posexplode("staged").alias("i", "margin"))
     staged = staged.filter(F.col("i") >= first_round - 1).withColumn("round", F.col("i") + 1)
     got = {r["round"]: r["auc"] for r in binary_metrics(staged, "margin", LABEL, ["round"]).collect()}
@@ -147,7 +147,7 @@ def fit_boosted(spark: SparkSession, data: TrainingData, params: BoostParams, bo
             ).fit(train)
             model.write().overwrite().save(booster_path)
             ensemble = RUNS.gbt_ensemble(spark, booster_path, params.learning_rate, data.feature_names)
-            aucs += round_aucs(data, ensemble, len(aucs) + 1)
+            aucs += round_aucs(data.encoded, ensemble, len(aucs) + 1)
             best, stop = patience_rule(aucs, params.patience)
             if stop is not None or budget >= params.max_rounds:
                 return BoostResult(ensemble, aucs, best, budget)
@@ -350,10 +350,17 @@ def tune_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation AUC after each fitted round of the latest run, and the kept rounds."""
+    """Validation AUC after each fitted round of the latest run, and the kept rounds.
+
+    The saved booster, with the rounds that were not kept, scores the validation split.
+    """
     bundle = latest_bundle(spark, tables_dir)
     best = int(bundle.record["best_round"])
-    rows = [(r, auc, r <= best) for r, auc in enumerate(bundle.round_aucs(), start=1)]
+    step = json.loads(bundle.record["params"])["learning_rate"]
+    booster = RUNS.gbt_ensemble(spark, f"{bundle.path}/booster", step, bundle.feature_names)
+    split = FE.build_split_matrix(spark, tables_dir, SPLIT_SEED).filter(F.col("split") == "validation")
+    encoded = bundle.stages.transform(split).select(F.col(LABEL).cast("int").alias(LABEL), "split", "features")
+    rows = [(r, auc, r <= best) for r, auc in enumerate(round_aucs(encoded, booster, 1), start=1)]
     return spark.createDataFrame(rows, "round int, val_auc double, kept boolean")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from data_paths import odd_tables, tables
@@ -38,6 +40,15 @@ def test_reloaded_model_explains_its_margins(spark, run):
     assert {(r.id, r.margin) for r in got} == {(r.id, r.margin) for r in explain(rows.coalesce(1), bundle.ensemble, with_shap=False).collect()}
 
 
+def test_round_aucs_come_from_the_saved_booster(spark, run, monkeypatch):
+    bundle = training.latest_bundle(spark, tables(), "small", train_if_missing=False)
+    bare = replace(bundle, record={k: v for k, v in bundle.record.items() if k != "round_aucs"})
+    monkeypatch.setattr(training, "latest_bundle", lambda *args: bare)
+    got = training.early_stopping_rounds(spark, tables()).orderBy("round").collect()
+    assert [r.val_auc for r in got] == pytest.approx(bundle.round_aucs())
+    assert len(got) == run["rounds_fitted"] and sum(r.kept for r in got) == run["best_round"]
+
+
 def test_serving_refuses_to_start_without_a_model(spark):
     for job in (serving.score_requests_batch, requests.score_request_stream, requests.score_stream_with_history):
         with pytest.raises(LookupError):
