@@ -1,6 +1,6 @@
 """Load the raw extracts into typed tables and report rows per input.
 
-Each manifest entry is read, normalised (lower-case names, NaN as NULL),
+Each manifest entry is read from a Parquet table or a CSV file, normalised (lower-case names, NaN as NULL),
 cast to the declared types and written as Parquet, replacing or appending
 as the manifest says. Rows are counted by an ``Observation`` on the write
 itself, so the count costs no second pass. Absent inputs are skipped and
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskline.session import job_dir, path_exists, table_path
 from riskline.sources.catalog import DECIMAL_AMOUNTS, DECIMAL_TYPE, MANIFEST, ManifestEntry
+from riskline.sources.csv_extracts import read_csv_extract
 from riskline.sources.raw import normalise
 
 REPORT_SCHEMA = "source string, target_table string, mode string, status string, rows bigint"
@@ -31,10 +32,13 @@ def declared(df: DataFrame, target_table: str) -> DataFrame:
 
 def load_entry(spark: SparkSession, tables_dir: str, warehouse: str, entry: ManifestEntry, columns: list[tuple[str, str]] | None = None) -> tuple:
     """Load one extract. With ``columns``, those of the table so far, it is appended; else it replaces the table."""
-    source = table_path(tables_dir, entry.source)
-    if not path_exists(spark, source):
+    source, as_csv = table_path(tables_dir, entry.source), f"{tables_dir.rstrip('/')}/{entry.source}.csv"
+    if path_exists(spark, source):
+        df = declared(spark.read.parquet(source), entry.target_table)
+    elif path_exists(spark, as_csv):
+        df = read_csv_extract(spark, as_csv, entry.source)
+    else:
         return (entry.source, entry.target_table, entry.mode, "skipped", None)
-    df = declared(spark.read.parquet(source), entry.target_table)
     if columns is not None:
         df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
     observation = Observation(f"rows_{entry.source}")
