@@ -98,13 +98,14 @@ def ensemble_from_nodes(nodes: list, feature_names: list[str], meta: dict[str, A
     return Ensemble(trees, feature_names, 0.0, meta or {})
 
 
-def gbt_ensemble(spark: SparkSession, model_path: str, step_size: float, feature_names: list[str]) -> Ensemble:
+def gbt_ensemble(spark: SparkSession, model_path: str, feature_names: list[str]) -> Ensemble:
     """The log-odds ensemble of a saved MLlib GBT classifier.
 
     MLlib's probability is sigmoid(2 * sum(weight_t * prediction_t)), so a
-    leaf's log-odds value is 2 * tree weight * prediction; the first tree
-    weighs 1 and later ones the step size. Cover is the weighted count.
+    leaf's log-odds value is 2 * tree weight * prediction. Cover is the
+    weighted count.
     """
+    weights = {r[0]: r[1] for r in spark.read.parquet(f"{model_path}/treesMetadata").toDF("tree", "metadata", "weight").select("tree", "weight").collect()}
     data = spark.read.parquet(f"{model_path}/data").select(
         F.col("treeID").alias("tree"),
         F.col("nodeData.id").alias("node"),
@@ -117,7 +118,6 @@ def gbt_ensemble(spark: SparkSession, model_path: str, step_size: float, feature
     )
     rows = []
     for r in data.collect():
-        weight = 1.0 if r["tree"] == 0 else step_size
         leaf = r["left"] < 0
         rows.append(
             {
@@ -127,7 +127,7 @@ def gbt_ensemble(spark: SparkSession, model_path: str, step_size: float, feature
                 "threshold": 0.0 if leaf else float(r["threshold"]),
                 "left": r["left"],
                 "right": r["right"],
-                "value": 2.0 * weight * r["prediction"] if leaf else 0.0,
+                "value": 2.0 * weights[r["tree"]] * r["prediction"] if leaf else 0.0,
                 "cover": float(r["cover"]),
             }
         )

@@ -3,14 +3,12 @@
 The labelled feature matrix is split and written once; the encoding is
 fitted on the train split only and the encoded matrix written once, so
 every boosting fit and every search trial reads the same Parquet table.
-Boosting uses MLlib's ``GBTClassifier`` (logistic loss, positive rows
-weighted by negatives / positives of train). MLlib has no early stopping
-by AUC, so the model is fitted to a round budget, the exact validation AUC
-of every prefix of the ensemble is computed from staged margins, and the
-patience rule is replayed; if the budget ran out before the rule stopped,
-the budget doubles and the fit repeats (MLlib's trees do not depend on the
-budget, so the earlier rounds are the same). The ensemble is then cut at
-its best round, and probabilities and explanations both use that cut.
+Boosting adds MLlib regression trees round by round (logistic loss, positive
+rows weighted by negatives / positives of train) until the exact AUC on the
+validation split has not improved for as many rounds as the patience allows;
+see ``operators/boosting.py``. The ensemble is then cut at its best round,
+and probabilities and explanations both use that cut. The search advances all
+its trials together, and the final model takes up the winner's rounds.
 
 MLlib trees are first-order and have no L1 or L2 leaf penalty, so the
 learned numbers differ from a second-order booster's; the procedure and the
@@ -21,17 +19,18 @@ from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.operators.boosting import Booster, BoostParams, boost
 from riskline.operators.encoding import FeatureEncoderModel
 from riskline.operators.metrics import binary_metrics
 from riskline.operators.treeshap import Ensemble, explain, staged_margins
@@ -44,22 +43,6 @@ KEY, LABEL = FE.KEY, FE.LABEL
 SPLIT_SEED = 42
 
 
-@dataclass(frozen=True)
-class BoostParams:
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    subsample: float = 0.8
-    colsample: float = 0.8
-    min_child_weight: float = 5.0
-    reg_alpha: float | None = None
-    reg_lambda: float | None = None
-    max_rounds: int = 1000
-    patience: int = 50
-    seed: int = 42
-    max_bins: int = 32
-    first_rounds: int | None = None  # rounds fitted before the first look at the validation AUC
-
-
 @dataclass
 class TrainingData:
     encoded: DataFrame
@@ -82,17 +65,6 @@ class BoostResult:
         return self.ensemble.head(self.best_round)
 
 
-def patience_rule(aucs: list[float | None], patience: int) -> tuple[int, int | None]:
-    """(best round, round the run stops at or None) for per-round AUCs from round 1."""
-    best, best_round = -math.inf, 0
-    for r, auc in enumerate(aucs, start=1):
-        if auc is not None and auc > best:
-            best, best_round = auc, r
-        elif r - max(best_round, 1) >= patience:
-            return max(best_round, 1), r
-    return max(best_round, 1), None
-
-
 def prepare_training_data(spark: SparkSession, tables_dir: str, work: str, seed: int = SPLIT_SEED) -> TrainingData:
     """Split, write, fit the encoding on train, encode all splits, write."""
     split = PP.materialise(spark, FE.build_split_matrix(spark, tables_dir, seed), f"{work}/split_matrix")
@@ -107,10 +79,18 @@ def prepare_training_data(spark: SparkSession, tables_dir: str, work: str, seed:
     return TrainingData(encoded, stages, names, sizes, positives, pos_weight)
 
 
-def _weighted_train(data: TrainingData) -> DataFrame:
-    train = data.encoded.filter(F.col("split") == "train")
+@contextmanager
+def cached_splits(data: TrainingData) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Weighted train rows and validation rows as vectors, cached while in use."""
     weight = F.when(F.col(LABEL) == 1, F.lit(data.pos_weight)).otherwise(F.lit(1.0))
-    return train.select(array_to_vector("features").alias("fv"), F.col(LABEL).cast("double").alias("label"), weight.alias("w"))
+    rows = data.encoded.select("split", array_to_vector("features").alias("fv"), F.col(LABEL).cast("double").alias("label"), weight.alias("w"))
+    train = rows.filter(F.col("split") == "train").select("fv", "label", "w").persist()
+    validation = rows.filter(F.col("split") == "validation").select("fv", "label").persist()
+    try:
+        yield train, validation
+    finally:
+        train.unpersist()
+        validation.unpersist()
 
 
 def round_aucs(encoded: DataFrame, ensemble: Ensemble, first_round: int) -> list[float | None]:
@@ -122,38 +102,20 @@ def round_aucs(encoded: DataFrame, ensemble: Ensemble, first_round: int) -> list
     return [got.get(r) for r in range(first_round, len(ensemble.trees) + 1)]
 
 
-def fit_boosted(spark: SparkSession, data: TrainingData, params: BoostParams, booster_path: str) -> BoostResult:
-    """Fit with early stopping on validation AUC; see the module docstring."""
-    train = _weighted_train(data).persist()
-    budget = min(params.max_rounds, params.first_rounds or max(100, 4 * params.patience))
-    aucs: list[float | None] = []
-    try:
+def fit_boosted(spark: SparkSession, data: TrainingData, booster: Booster, booster_path: str) -> BoostResult:
+    """Take up a booster, new or not, until its early stopping; save all its rounds.
+
+    The AUCs that decide are those of the saved booster, so that they can be computed again.
+    """
+    with cached_splits(data) as (train, validation):
         while True:
-            model = GBTClassifier(
-                featuresCol="fv",
-                labelCol="label",
-                weightCol="w",
-                lossType="logistic",
-                maxIter=budget,
-                stepSize=params.learning_rate,
-                maxDepth=params.max_depth,
-                subsamplingRate=params.subsample,
-                featureSubsetStrategy=repr(float(params.colsample)),
-                minInstancesPerNode=max(1, int(round(params.min_child_weight))),
-                maxBins=params.max_bins,
-                seed=params.seed,
-                cacheNodeIds=True,
-                checkpointInterval=10,
-            ).fit(train)
-            model.write().overwrite().save(booster_path)
-            ensemble = RUNS.gbt_ensemble(spark, booster_path, params.learning_rate, data.feature_names)
-            aucs += round_aucs(data.encoded, ensemble, len(aucs) + 1)
-            best, stop = patience_rule(aucs, params.patience)
-            if stop is not None or budget >= params.max_rounds:
-                return BoostResult(ensemble, aucs, best, budget)
-            budget = min(params.max_rounds, budget * 2)
-    finally:
-        train.unpersist()
+            boost([booster], train, validation)
+            booster.model(spark).write().overwrite().save(booster_path)
+            ensemble = RUNS.gbt_ensemble(spark, booster_path, data.feature_names)
+            booster.aucs = round_aucs(data.encoded, ensemble, 1)
+            best, stop = booster.best_and_stop()
+            if stop:
+                return BoostResult(ensemble, booster.aucs, best, len(booster.trees))
 
 
 def split_metrics(data: TrainingData, ensemble: Ensemble) -> dict[str, dict[str, float]]:
@@ -169,14 +131,18 @@ def train_run(
     params: BoostParams = BoostParams(),
     experiment: str = RUNS.DEFAULT_EXPERIMENT,
     data: TrainingData | None = None,
+    booster: Booster | None = None,
 ) -> dict:
-    """One training run end to end: fit, evaluate, save the bundle, log the run."""
+    """One training run end to end: fit, evaluate, save the bundle, log the run.
+
+    ``booster`` holds rounds already fitted to ``data`` with the same parameters.
+    """
     start = datetime.now(timezone.utc)
     run_id = RUNS.new_run_id()
     root = job_dir(spark, tables_dir, "runs")
     bundle_path = f"{root}/{run_id}"
     data = data or prepare_training_data(spark, tables_dir, f"{bundle_path}/data")
-    result = fit_boosted(spark, data, params, f"{bundle_path}/booster")
+    result = fit_boosted(spark, data, booster or Booster(params), f"{bundle_path}/booster")
     kept = result.kept
     metrics = split_metrics(data, kept)
     record = {
@@ -261,47 +227,34 @@ def draw_trials(n_trials: int = SEARCH_TRIALS, seed: int = SEARCH_SEED) -> list[
     return trials
 
 
-def tune(spark: SparkSession, tables_dir: str, n_trials: int = SEARCH_TRIALS, parallelism: int = 8, seed: int = SEARCH_SEED, rounds: int = SEARCH_ROUNDS):
+def tune(
+    spark: SparkSession,
+    tables_dir: str,
+    n_trials: int = SEARCH_TRIALS,
+    seed: int = SEARCH_SEED,
+    rounds: int = SEARCH_ROUNDS,
+    patience: int = SEARCH_PATIENCE,
+    base: BoostParams = BoostParams(),
+) -> tuple[list[dict], dict]:
     """Run the seeded search on one encoded matrix, then train the winner.
 
-    Trials are independent Spark jobs submitted from a thread pool, so
-    small fits share the cluster instead of queueing one after another.
+    The final model has the winner's values and the rounds and patience of ``base``. As data, seed
+    and parameters are the trial's own, it takes up the trial where that stopped.
     """
-    root = job_dir(spark, tables_dir, "tuning")
-    data = prepare_training_data(spark, tables_dir, f"{root}/data")
-    base = BoostParams()
-    draws = draw_trials(n_trials, seed)
-
-    def run_trial(draw: dict) -> dict:
-        params = replace(
-            base,
-            learning_rate=draw["learning_rate"],
-            max_depth=draw["max_depth"],
-            subsample=draw["subsample"],
-            colsample=draw["colsample"],
-            min_child_weight=draw["min_child_weight"],
-            max_rounds=rounds,
-            patience=SEARCH_PATIENCE,
-            first_rounds=SEARCH_PATIENCE + 10,
-        )
-        result = fit_boosted(spark, data, params, f"{root}/trial_{draw['trial']}")
-        return dict(draw, best_round=result.best_round, val_auc=result.round_aucs[result.best_round - 1])
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        trials = list(pool.map(run_trial, draws))
-    scored = [t for t in trials if t["val_auc"] is not None]
-    winner = min(scored, key=lambda t: (-t["val_auc"], t["trial"])) if scored else trials[0]
-    for t in trials:
-        t["is_best"] = t["trial"] == winner["trial"]
-    final = replace(
-        base,
-        learning_rate=winner["learning_rate"],
-        max_depth=winner["max_depth"],
-        subsample=winner["subsample"],
-        colsample=winner["colsample"],
-        min_child_weight=winner["min_child_weight"],
-    )
-    record = train_run(spark, tables_dir, final, TUNED_EXPERIMENT, data)
+    data = prepare_training_data(spark, tables_dir, f"{job_dir(spark, tables_dir, 'tuning')}/data")
+    trials = draw_trials(n_trials, seed)
+    drawn = [{k: v for k, v in t.items() if k != "trial"} for t in trials]
+    boosters = [Booster(replace(base, **values, max_rounds=rounds, patience=patience)) for values in drawn]
+    with cached_splits(data) as (train, validation):
+        boost(boosters, train, validation)
+    for trial, booster in zip(trials, boosters):
+        trial["best_round"] = booster.best_and_stop()[0]
+        trial["val_auc"] = booster.aucs[trial["best_round"] - 1]
+    best = min(range(n_trials), key=lambda t: (-(trials[t]["val_auc"] or 0.0), t))
+    for trial in trials:
+        trial["is_best"] = trial["trial"] == best
+    final = replace(base, **drawn[best])
+    record = train_run(spark, tables_dir, final, TUNED_EXPERIMENT, data, replace(boosters[best], params=final))
     return trials, record
 
 
@@ -356,8 +309,7 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bundle = latest_bundle(spark, tables_dir)
     best = int(bundle.record["best_round"])
-    step = json.loads(bundle.record["params"])["learning_rate"]
-    booster = RUNS.gbt_ensemble(spark, f"{bundle.path}/booster", step, bundle.feature_names)
+    booster = RUNS.gbt_ensemble(spark, f"{bundle.path}/booster", bundle.feature_names)
     split = FE.build_split_matrix(spark, tables_dir, SPLIT_SEED).filter(F.col("split") == "validation")
     encoded = bundle.stages.transform(split).select(F.col(LABEL).cast("int").alias(LABEL), "split", "features")
     rows = [(r, auc, r <= best) for r, auc in enumerate(round_aucs(encoded, booster, 1), start=1)]

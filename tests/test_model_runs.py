@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from riskline.streaming import requests
 
 @pytest.fixture(scope="module")
 def run(spark):
-    params = training.BoostParams(max_rounds=6, patience=3, max_depth=3, first_rounds=4)
+    params = training.BoostParams(max_rounds=6, patience=3, max_depth=3)
     return training.train_run(spark, tables(), params, experiment="small")
 
 
@@ -49,6 +50,17 @@ def test_round_aucs_come_from_the_saved_booster(spark, run, monkeypatch):
     assert len(got) == run["rounds_fitted"] and sum(r.kept for r in got) == run["best_round"]
 
 
+def test_search_has_one_winner_and_trains_it(spark):
+    base = training.BoostParams(max_rounds=6, patience=4)
+    trials, record = training.tune(spark, tables(), n_trials=3, rounds=4, patience=2, base=base)
+    assert [t["trial"] for t in trials] == [0, 1, 2]
+    best = [t for t in trials if t["is_best"]]
+    assert len(best) == 1 and best[0]["val_auc"] == max(t["val_auc"] for t in trials)
+    assert all(1 <= t["best_round"] <= 4 for t in trials)
+    assert json.loads(record["params"])["learning_rate"] == best[0]["learning_rate"]
+    assert record["val_auc"] >= best[0]["val_auc"] - 0.01 and record["rounds_fitted"] <= 6
+
+
 def test_serving_refuses_to_start_without_a_model(spark):
     for job in (serving.score_requests_batch, requests.score_request_stream, requests.score_stream_with_history):
         with pytest.raises(LookupError):

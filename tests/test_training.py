@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -10,9 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 
+from riskline.operators.boosting import Booster, BoostParams, boost, patience_rule
 from riskline.operators.treeshap import explain
 from riskline.plans import runs as RUNS
-from riskline.plans.training import draw_trials, patience_rule
+from riskline.plans.training import draw_trials
 
 
 def test_converted_ensemble_reproduces_mllib(spark):
@@ -33,7 +35,7 @@ def test_converted_ensemble_reproduces_mllib(spark):
     model = GBTClassifier(featuresCol="fv", labelCol="label", weightCol="w", maxIter=10, maxDepth=3, stepSize=0.1, seed=7).fit(df)
     path = tempfile.mkdtemp(prefix="gbt-", dir="/tmp") + "/model"
     model.write().save(path)
-    ens = RUNS.gbt_ensemble(spark, path, 0.1, ["a", "b", "c"])
+    ens = RUNS.gbt_ensemble(spark, path, ["a", "b", "c"])
     want = {r.id: r.p for r in model.transform(df).select("id", vector_to_array("probability")[1].alias("p")).collect()}
     got = explain(df.select("id", vector_to_array("fv").alias("features")), ens).collect()
     for r in got:
@@ -57,3 +59,21 @@ def test_search_draws_are_seeded_and_in_range():
         assert 0.01 <= t["learning_rate"] <= 0.1 and 4 <= t["max_depth"] <= 8
         assert 0.6 <= t["subsample"] <= 1.0 and 0.5 <= t["colsample"] <= 1.0 and 1 <= t["min_child_weight"] <= 10
     assert [t["trial"] for t in a] == list(range(30))
+
+
+def test_boosting_goes_on_from_its_last_round(spark):
+    rng = np.random.default_rng(3)
+    # made-up rows: the label follows the first input
+    x = rng.normal(size=(400, 4))
+    y = (x[:, 0] + 0.5 * rng.normal(size=400) > 0.8).astype(float)
+    table = spark.createDataFrame([(Vectors.dense(a.tolist()), float(b), 1.0 + 2 * float(b)) for a, b in zip(x, y)], ["fv", "label", "w"])
+    train, validation = table.limit(250).persist(), table.subtract(table.limit(250)).select("fv", "label").persist()
+    params = BoostParams(learning_rate=0.1, max_depth=3, max_rounds=14, patience=20)
+    whole, parts = Booster(params), Booster(replace(params, max_rounds=5))
+    boost([whole, parts], train, validation)
+    assert (len(whole.trees), len(parts.trees)) == (14, 5)
+    parts.params = params
+    boost([parts], train, validation)
+    assert parts.aucs == whole.aucs and max(whole.aucs) > 0.8
+    scores = [{tuple(r.fv): r.p for r in b.probability(validation).collect()} for b in (whole, parts)]
+    assert scores[0] == scores[1]
