@@ -134,8 +134,9 @@ def boost(boosters: list[Booster], train: DataFrame, validation: DataFrame, para
         while running:
             list(pool.map(lambda b: b.grow(train, min(ROUNDS_PER_LOOK, b.params.max_rounds - len(b.trees))), running))
             staged = pool.map(lambda b: b.staged(validation, len(b.aucs) + 1), running)
-            scores = reduce(DataFrame.union, (rows.select(F.lit(i).alias("booster"), "*") for i, rows in enumerate(staged)))
+            scores = reduce(DataFrame.union, (rows.select(F.lit(i).alias("booster"), "*") for i, rows in enumerate(staged))).persist()
             found = {(r["booster"], r["round"]): r["auc"] for r in binary_metrics(scores, "score", "label", ["booster", "round"]).collect()}
+            scores.unpersist()
             for i, booster in enumerate(running):
                 booster.aucs += [found.get((i, r)) for r in range(len(booster.aucs) + 1, len(booster.trees) + 1)]
                 stop = booster.best_and_stop()[1]
