@@ -359,3 +359,45 @@ SELECT a.sk_id_curr, a.target, i.inst_count, i.inst_days_late_mean, i.inst_days_
        annuity / nullif(credit + 1, 0) AS credit_term
 FROM a LEFT JOIN i ON a.sk_id_curr = i.sk_id_curr
 """
+
+
+def bureau_balance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly status of outside credits, one row for each applicant with any.
+
+    Months are first added up by credit, so that only one row for each credit is joined to its applicant.
+    """
+    months = read_table(spark, tables_dir, "bureau_balance")
+    bucket = F.when(F.col("status").isin("0", "1", "2", "3", "4", "5"), F.col("status").cast("int"))
+    credits = months.withColumn("bucket", bucket).groupBy("sk_id_bureau").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min("months_balance").alias("first_month"),
+        F.count_if(F.col("bucket") > 0).alias("overdue"),
+        F.max("bucket").alias("worst"),
+        F.max(F.when(F.col("bucket") > 0, F.col("months_balance"))).alias("last_overdue"),
+    )
+    owners = read_table(spark, tables_dir, "bureau").select("sk_id_bureau", KEY).distinct()
+    total = credits.join(owners, "sk_id_bureau").groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("bb_credit_count"),
+        F.sum("months").alias("bb_month_count"),
+        F.min("first_month").alias("bb_months_balance_min"),
+        F.sum("overdue").alias("bb_overdue_count"),
+        F.max("worst").alias("bb_status_max"),
+        F.max("last_overdue").alias("bb_last_overdue_month"),
+    )
+    ratio = (F.col("bb_overdue_count") / F.col("bb_month_count")).alias("bb_overdue_ratio")
+    return total.select(KEY, "bb_credit_count", "bb_month_count", "bb_months_balance_min", "bb_overdue_count", ratio, "bb_status_max", "bb_last_overdue_month")
+
+
+BUREAU_BALANCE_ROLLUP_SQL = """
+SELECT b.sk_id_curr,
+       count(DISTINCT m.sk_id_bureau) AS bb_credit_count,
+       count(*) AS bb_month_count,
+       min(m.months_balance) AS bb_months_balance_min,
+       count(*) FILTER (m.status IN ('1', '2', '3', '4', '5')) AS bb_overdue_count,
+       count(*) FILTER (m.status IN ('1', '2', '3', '4', '5')) / count(*) AS bb_overdue_ratio,
+       max(CASE WHEN m.status IN ('0', '1', '2', '3', '4', '5') THEN m.status::int END) AS bb_status_max,
+       max(m.months_balance) FILTER (m.status IN ('1', '2', '3', '4', '5')) AS bb_last_overdue_month
+FROM bureau_balance m
+JOIN (SELECT DISTINCT sk_id_bureau, sk_id_curr FROM bureau) b USING (sk_id_bureau)
+GROUP BY b.sk_id_curr
+"""

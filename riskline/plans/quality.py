@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.operators import leakage as L
 from riskline.operators.metrics import approx_auc, binary_metrics
 from riskline.operators.profile import missingness
+from riskline.operators.rollups import HISTORY_ROLLUPS
 from riskline.operators.split import class_balance, stratified_split as split_rows
 from riskline.plans import features as FE
 from riskline.sources.raw import LOAN_TABLES, read_table
@@ -110,3 +111,57 @@ SELECT source, rows, positives,
        CASE WHEN positives > 0 AND negatives > 0 THEN ap_num / positives END AS average_precision
 FROM m
 """
+
+
+# Applicant ids that share a bucket when ranks are counted.
+KEYS_PER_BUCKET = 100_000
+
+
+def rollup_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each applicant in each history table, ranked, with their share and the share up to their rank.
+
+    Applicants with equally many rows are counted in ranges of their ids; ranks and running
+    shares start from those counts, so no window runs over a whole table.
+    """
+    per_table = [
+        read_table(spark, tables_dir, spec.table).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.table).alias("table_name"), KEY, "rows")
+        for spec in HISTORY_ROLLUPS
+    ]
+    counts = reduce(DataFrame.union, per_table).withColumn("keys", F.floor(F.col(KEY) / KEYS_PER_BUCKET))
+    table = Window.partitionBy("table_name")
+    before = table.orderBy(F.desc("rows"), "keys").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = counts.groupBy("table_name", "rows", "keys").agg(F.count(F.lit(1)).alias("n"))
+    offsets = buckets.select(
+        "table_name",
+        "rows",
+        "keys",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked"),
+        F.coalesce(F.sum(F.col("n") * F.col("rows")).over(before), F.lit(0)).alias("held"),
+        F.sum(F.col("n") * F.col("rows")).over(table).alias("total"),
+    )
+    place = F.row_number().over(Window.partitionBy("table_name", "rows", "keys").orderBy(KEY))
+    return counts.join(offsets, ["table_name", "rows", "keys"]).withColumn("place", place).select(
+        "table_name",
+        KEY,
+        "rows",
+        (F.col("rows") / F.col("total")).alias("share"),
+        (F.col("ranked") + F.col("place")).cast("long").alias("rank"),
+        ((F.col("held") + F.col("place") * F.col("rows")) / F.col("total")).alias("cumulative_share"),
+    )
+
+
+ROLLUP_SKEW_PROFILE_SQL = """
+WITH r AS (
+  SELECT 'bureau' AS table_name, sk_id_curr, count(*) AS rows FROM bureau GROUP BY sk_id_curr
+  UNION ALL SELECT 'previous_application', sk_id_curr, count(*) FROM previous_application GROUP BY sk_id_curr
+  UNION ALL SELECT 'installments_payments', sk_id_curr, count(*) FROM installments_payments GROUP BY sk_id_curr
+  UNION ALL SELECT 'pos_cash_balance', sk_id_curr, count(*) FROM pos_cash_balance GROUP BY sk_id_curr
+  UNION ALL SELECT 'credit_card_balance', sk_id_curr, count(*) FROM credit_card_balance GROUP BY sk_id_curr
+)
+SELECT table_name, sk_id_curr, rows,
+       rows / sum(rows) OVER (PARTITION BY table_name) AS share,
+       row_number() OVER ranked AS rank,
+       sum(rows) OVER ranked / sum(rows) OVER (PARTITION BY table_name) AS cumulative_share
+FROM r
+WINDOW ranked AS (PARTITION BY table_name ORDER BY rows DESC, sk_id_curr)
+"""

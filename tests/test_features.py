@@ -80,3 +80,8 @@ def test_row_deviation_and_floor(spark):
     ).collect()
     assert abs(got[0].s - 0.282842712) < 1e-6
     assert got[0].late == 2.0 and got[1].late is None
+
+
+@pytest.mark.parametrize("folder", [tables("sf0.01"), odd_tables()])
+def test_status_rollup_matches_sql(spark, folder):
+    assert_same(FE.bureau_balance_rollup(spark, folder), FE.BUREAU_BALANCE_ROLLUP_SQL, folder, rel=1e-12)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,9 @@ from data_paths import odd_tables, tables
 from pyspark.sql import functions as F
 
 from riskline.operators.treeshap import explain
-from riskline.plans import serving, training
+from riskline.plans import audits, calibration, serving, training
+from riskline.plans import features as FE
+from riskline.plans import requests as RQ
 from riskline.streaming import requests
 
 
@@ -65,3 +68,87 @@ def test_serving_refuses_to_start_without_a_model(spark):
     for job in (serving.score_requests_batch, requests.score_request_stream, requests.score_stream_with_history):
         with pytest.raises(LookupError):
             job(spark, odd_tables())
+
+
+@pytest.fixture
+def served(spark, run, monkeypatch):
+    """The small run, taken as the latest one by every job."""
+    bundle = training.latest_bundle(spark, tables(), "small", train_if_missing=False)
+    monkeypatch.setattr(training, "latest_bundle", lambda *args, **kwargs: bundle)
+    return bundle
+
+
+def test_saved_model_evaluates_as_recorded(spark, served, run):
+    got = {r.split: r for r in training.evaluate_saved_model(spark, tables()).collect()}
+    for split, prefix in (("validation", "val"), ("test", "test")):
+        assert got[split].auc == pytest.approx(run[f"{prefix}_auc"])
+        assert got[split].average_precision == pytest.approx(run[f"{prefix}_average_precision"])
+
+
+def test_scores_do_not_depend_on_the_layout(spark, served):
+    got = audits.score_applications_parity(spark, tables()).collect()
+    assert len(got) == spark.read.parquet(tables() + "/application_test.parquet").count()
+    assert {r.max_difference for r in got} == {0.0}
+    batch = {r.application_id: r.default_probability for r in serving.score_applications_batch(spark, tables()).collect()}
+    assert all(batch[r.application_id] == pytest.approx(r.default_probability, abs=1e-6) for r in got)
+
+
+def test_calibration_keeps_order_and_meets_the_default_rate(spark, served, run):
+    got = calibration.calibrate_default_probabilities(spark, tables()).collect()
+    assert len(got) == 6
+    for stage in ("raw", "calibrated"):
+        assert sum(r.rows for r in got if r.stage == stage) == run["test_rows"]
+    scored = calibration.labelled_scores(spark, tables(), served)
+    model = calibration.saved_calibration(spark, served, scored)
+    rows = calibration.calibrated(scored.filter("split = 'validation'"), model).orderBy("default_probability").collect()
+    values = [r.calibrated_probability for r in rows]
+    assert values == sorted(values) and 0 <= values[0] and values[-1] <= 1
+    assert np.mean(values) == pytest.approx(np.mean([r.target for r in rows]), abs=1e-6)
+
+
+def test_fairness_groups_add_up(spark, served, run):
+    got = audits.fairness_audit(spark, tables()).collect()
+    for attribute in ("code_gender", "name_family_status", "age_band"):
+        groups = [r for r in got if r.attribute == attribute]
+        assert sum(r.rows for r in groups) == run["test_rows"]
+        assert sum(r.rows * r.parity_gap for r in groups) == pytest.approx(0, abs=1e-9)
+    assert all((r.swap_change is not None) == (r.group in ("F", "M")) for r in got if r.attribute == "code_gender")
+
+
+def test_age_bands(spark):
+    ages = {24: "under 25", 25: "25-34", 34: "25-34", 35: "35-44", 64: "55-64", 65: "65+", 90: "65+"}
+    rows = spark.createDataFrame([(-365 * age - 10, name) for age, name in ages.items()] + [(None, "Unknown")], "days int, want string")
+    assert rows.filter(audits.age_band(F.col("days")) != F.col("want")).count() == 0
+
+
+def test_request_scores_meet_the_latest_known_outcome(spark):
+    # made-up scores and reports: the later report counts, an open loan doesn't
+    scored = spark.createDataFrame([("a", "1", 0.9), ("a", "1", 0.9), ("b", "2", 0.2), ("b", "3", 0.4), ("b", None, 0.5)], "client string, application_id string, default_probability double")
+    reports = [(1, "1", "2026-09-01", 0), (2, "1", "2026-10-01", 1), (3, "2", "2026-09-01", 0), (4, "2", "2026-11-01", None)]
+    outcomes = spark.createDataFrame(reports, "outcome_id long, application_id string, observed_at string, defaulted short")
+    got = {(r.scope, r.client): r for r in audits.score_quality(scored, outcomes).collect()}
+    assert len(got) == 3
+    whole, b = got["all", "all"], got["client", "b"]
+    assert (whole.scored_rows, whole.known_rows, whole.defaults, whole.auc) == (5, 3, 2, 1.0)
+    assert (b.scored_rows, b.known_rows, b.default_rate, b.mean_probability, b.auc) == (3, 1, 0.0, 0.2, None)
+
+
+def test_stream_scores_equal_batch_scores_with_and_without_history(spark, served):
+    log = tempfile.mkdtemp(prefix="requests-", dir="/tmp")
+    RQ.read_requests(spark, tables()).repartition(2).write.mode("overwrite").parquet(log)
+    valid = RQ.validate(RQ.read_requests(spark, tables())).filter("valid")
+    history = FE.history_feature_table(spark, tables())
+    found = {r[0] for r in history.select(F.col(FE.KEY).cast("string")).collect()}
+    for score in (lambda rows: serving.request_responses(rows, served), lambda rows: serving.request_responses_with_history(rows, history, served)):
+        out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+        requests.start_scoring_stream(spark, log, out, out + "/checkpoint", score, max_files_per_trigger=1)
+        got = requests.read_stream_output(spark, out + "/responses").drop("top_drivers")
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, score(valid).drop("top_drivers").collect()))
+        assert got.count() == valid.count()
+    assert all(r.history_found == (r.application_id in found) for r in got.collect())
+
+
+def test_history_scan_is_filtered_by_key(spark, capsys):
+    valid = RQ.validate(RQ.read_requests(spark, tables())).filter("valid")
+    serving.history_lookup(valid, FE.history_feature_table(spark, tables())).explain("formatted")
+    assert "GreaterThanOrEqual(sk_id_curr," in capsys.readouterr().out

@@ -114,3 +114,8 @@ def test_correlation_screen_finds_planted_leak_and_skips_constants(spark):
     assert L.correlation_screen(spark, upper).count() == corr.__len__()
     no_label = df.drop("target")
     assert {r.severity for r in L.leakage_report(spark, no_label).collect()} == {"warning"}
+
+
+@pytest.mark.parametrize("folder", [tables("sf0.01"), odd_tables()])
+def test_skew_profile_matches_sql(spark, folder):
+    assert_same(Q.rollup_skew_profile(spark, folder), Q.ROLLUP_SKEW_PROFILE_SQL, folder, rel=1e-12)
