@@ -183,7 +183,7 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -
     """Send pairs of word and context to their shard: a row for each shard and slice of documents, each pair once in it."""
     for batch in slices(batches, "text"):
         tokens, contexts, counts = _tokens(batch.column("text"))
-        owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint16), counts)
+        owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), counts)
         shard = _shard_of(tokens, contexts, shards, frequent)
         order = np.lexsort((contexts, tokens, shard))
         tokens, contexts, owner, shard = tokens[order], contexts[order], owner[order], shard[order]
@@ -191,21 +191,22 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -
         repeats = np.diff(np.append(pairs, len(tokens))).astype(np.uint32)
         bounds = np.searchsorted(shard, np.arange(shards + 1))
         pair_bounds = np.searchsorted(pairs, bounds)
-        held = np.packbits(batch.column("held_out").to_numpy(zero_copy_only=False)).tobytes()
+        held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
         rows = []
         names = batch.column("doc_id").to_pylist()
         for k in np.flatnonzero(np.diff(bounds)):
             mine = slice(pair_bounds[k], pair_bounds[k + 1])
+            documents, owners = np.unique(owner[bounds[k] : bounds[k + 1]], return_inverse=True)
             rows.append(
                 {
                     "shard": int(k),
                     "row": batch.column("row")[0].as_py(),
-                    "documents": batch.num_rows,
-                    "held_out": held,
+                    "documents": documents.tobytes(),
+                    "held_out": np.packbits(held_out[documents]).tobytes(),
                     "tokens": tokens[pairs[mine]].tobytes(),
                     "contexts": contexts[pairs[mine]].tobytes(),
                     "repeats": repeats[mine].tobytes(),
-                    "owners": owner[bounds[k] : bounds[k + 1]].tobytes(),
+                    "owners": owners.astype(np.uint32).tobytes(),
                     "doc_ids": None if rows else names,  # one of a slice's rows names its documents
                 }
             )
@@ -213,16 +214,16 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -
 
 
 _ROUTED = pa.schema(
-    [("shard", pa.int32()), ("row", pa.int64()), ("documents", pa.int32())]
-    + [(name, pa.binary()) for name in ("held_out", "tokens", "contexts", "repeats", "owners")]
+    [("shard", pa.int32()), ("row", pa.int64())]
+    + [(name, pa.binary()) for name in ("documents", "held_out", "tokens", "contexts", "repeats", "owners")]
     + [("doc_ids", pa.list_(pa.int64()))]
 )
-_SCORED = pa.schema([("row", pa.int64()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
+_SCORED = pa.schema([("row", pa.int64()), ("documents", pa.binary()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     tokens, contexts = (np.frombuffer(row[name], np.uint64) for name in ("tokens", "contexts"))
-    return tokens, contexts, np.frombuffer(row["repeats"], np.uint32).astype(np.int64), np.frombuffer(row["owners"], np.uint16)
+    return tokens, contexts, np.frombuffer(row["repeats"], np.uint32).astype(np.int64), np.frombuffer(row["owners"], np.uint32)
 
 
 def _shard_scores(rows: Iterator[dict], mass: float, frequent: Frequent) -> Iterator[pa.RecordBatch]:
@@ -248,33 +249,28 @@ def _shard_scores(rows: Iterator[dict], mass: float, frequent: Frequent) -> Iter
             tokens, contexts, repeats, owners = _unpack(row)
             times, scores = trie.look_up(tokens, contexts)
             each = (np.ones(len(tokens)), times > 0, np.log10(times + 1.0), scores)
-            sums = np.stack([np.bincount(owners, np.repeat(x, repeats), row["documents"]) for x in each])
-            yield pa.RecordBatch.from_pylist([{"row": row["row"], "held_out": row["held_out"], "doc_ids": row["doc_ids"], "sums": sums.tobytes()}], _SCORED)
+            sums = np.stack([np.bincount(owners, np.repeat(x, repeats)) for x in each])
+            yield pa.RecordBatch.from_pylist([{name: row[name] for name in ("row", "documents", "held_out", "doc_ids")} | {"sums": sums.tobytes()}], _SCORED)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what all shards say about a slice of documents; the batches are sorted by slice."""
-    held: dict | None = None
-
-    def document_rows() -> pa.RecordBatch:
-        n = len(held["doc_ids"])
-        held_out = np.unpackbits(np.frombuffer(held["held_out"], np.uint8))[:n].astype(bool)
-        tokens, known, base, score = held["sums"]
-        columns = [pa.array(held["doc_ids"], pa.int64()), pa.array(held_out), *(pa.array(x.astype(np.int64)) for x in (tokens, known)), pa.array(base), pa.array(score)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            row["sums"] = np.frombuffer(row["sums"]).reshape(4, -1)
-            if held and held["row"] == row["row"]:
-                held["sums"] = held["sums"] + row["sums"]
-                held["doc_ids"] = held["doc_ids"] or row["doc_ids"]
-            else:
-                if held:
-                    yield document_rows()
-                held = row
-    if held:
-        yield document_rows()
+    """Add up what the shards say about the documents of a slice; the batches are sorted by slice.
+
+    A shard speaks only of documents that have tokens in it. Every document has one, its end.
+    """
+    rows = (row for batch in batches for part in range(batch.num_rows) for row in batch.slice(part, 1).to_pylist())
+    for _, parts in groupby(rows, lambda row: row["row"]):
+        doc_ids, held_out, sums = None, np.zeros(0, bool), np.zeros((4, 0))
+        for part in parts:
+            doc_ids = doc_ids or part["doc_ids"]
+            documents = np.frombuffer(part["documents"], np.uint32)
+            more = max(0, int(documents[-1]) + 1 - len(held_out))
+            held_out, sums = np.pad(held_out, (0, more)), np.pad(sums, ((0, 0), (0, more)))
+            held_out[documents] = np.unpackbits(np.frombuffer(part["held_out"], np.uint8), count=len(documents))
+            sums[:, documents] += np.frombuffer(part["sums"]).reshape(4, -1)
+        tokens, known, base, score = sums
+        columns = [pa.array(doc_ids, pa.int64()), pa.array(held_out), *(pa.array(x.astype(np.int64)) for x in (tokens, known)), pa.array(base), pa.array(score)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -303,10 +299,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for _, mine in groupby(rows, lambda row: row["shard"]):
             yield from _shard_scores(mine, mass, frequent.value)
 
-    schema = "shard int, row long, documents int, held_out binary, tokens binary, contexts binary, repeats binary, owners binary, doc_ids array<long>"
+    schema = "shard int, row long, documents binary, held_out binary, tokens binary, contexts binary, repeats binary, owners binary, doc_ids array<long>"
     routed = numbered.mapInArrow(lambda batches: _route(batches, shards, frequent.value), schema)
-    schema = "row long, held_out binary, doc_ids array<long>, sums binary"
-    scored = routed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema)
+    schema = "row long, documents binary, held_out binary, doc_ids array<long>, sums binary"
+    scored = routed.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(score, schema)
     sums = scored.repartition("row").sortWithinPartitions("row")
     return sums.mapInArrow(_documents, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double").select(
         "doc_id",

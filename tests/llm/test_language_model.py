@@ -100,3 +100,26 @@ def test_odd_rows(corpus):
     assert all(r.score < 0 for r in got)
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
     assert score_texts(docs, F.lit(True)).filter("n_known = 0").count() == 6
+
+
+def test_many_short_texts_in_one_slice():
+    texts = [f"w{i % 1000} x" for i in range(70_000)]  # made-up texts
+    batch = pa.RecordBatch.from_pydict({"row": range(70_000), "doc_id": range(70_000), "held_out": [i % 7 == 2 for i in range(70_000)], "text": texts})
+    none = language_model.Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    routed = sorted((row for part in language_model._route(iter([batch]), 5, none) for row in part.to_pylist()), key=lambda row: row["shard"])
+    scored = [part for k in range(5) for part in language_model._shard_scores((row for row in routed if row["shard"] == k), 1e6, none)]
+    (got,) = language_model._documents(iter(scored))
+    assert got.column("doc_id").to_pylist() == list(range(70_000))
+    assert got.column("held_out").to_pylist() == [i % 7 == 2 for i in range(70_000)]
+    assert set(got.column("n_tokens").to_pylist()) == {3}
+    scores = got.column("score").to_numpy()
+    assert scores[1000:2000] == pytest.approx(scores[69_000:])
+
+
+def test_shards_answer_only_for_documents_they_hold():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(1, 200)) for i in range(1, 1001)]  # made-up texts
+    batch = pa.RecordBatch.from_pydict({"row": range(1000), "doc_id": range(1000), "held_out": [False] * 1000, "text": texts})
+    none = language_model.Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    for shards in (50, 5000):
+        routed = [row for part in language_model._route(iter([batch]), shards, none) for row in part.to_pylist()]
+        assert sum(len(row["documents"]) // 4 for row in routed) <= 200 * 1000
