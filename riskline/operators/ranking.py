@@ -43,6 +43,28 @@ def bucketed_rank(df: DataFrame, group_cols: list[str], order_key: str, tie_key:
 VALUE_BUCKETS = 256
 
 
+def _bucketed_values(values: DataFrame, group: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """Rows per distinct value, in buckets that follow the values; and the buckets, with the rows in and before each."""
+    counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    probs = [i / VALUE_BUCKETS for i in range(1, VALUE_BUCKETS)]
+    bounds = counts.groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("__bounds"), F.sum("__n").alias("__all"))
+    bucketed = counts.join(bounds, group).withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
+    upto = Window.partitionBy(group).orderBy("__b")
+    totals = bucketed.groupBy(group, "__all", "__b").agg(F.sum("__n").alias("__in")).withColumn("__before", F.sum("__in").over(upto) - F.col("__in"))
+    return bucketed, totals
+
+
+def running_counts(values: DataFrame, group: str, value: str) -> DataFrame:
+    """For each distinct non-null value of each group: rows with it, rows up to it and all rows (n, upto, total).
+
+    No task holds all values of a group.
+    """
+    bucketed, totals = _bucketed_values(values, group, value)
+    inner = Window.partitionBy(group, "__b").orderBy(value)
+    ranked = bucketed.join(totals.select(group, "__b", "__before"), [group, "__b"])
+    return ranked.select(group, value, F.col("__n").alias("n"), (F.col("__before") + F.sum("__n").over(inner)).alias("upto"), F.col("__all").alias("total"))
+
+
 def grouped_medians(values: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of each group's non-null values: (group, median).
 
@@ -50,12 +72,7 @@ def grouped_medians(values: DataFrame, group: str, value: str) -> DataFrame:
     quantiles, and the middle rows looked for in the one or two buckets that
     the bucket counts point to. No task holds all values of a group.
     """
-    counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
-    probs = [i / VALUE_BUCKETS for i in range(1, VALUE_BUCKETS)]
-    bounds = counts.groupBy(group).agg(F.percentile_approx(value, probs, 10000).alias("__bounds"), F.sum("__n").alias("__all"))
-    bucketed = counts.join(bounds, group).withColumn("__b", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
-    upto = Window.partitionBy(group).orderBy("__b")
-    totals = bucketed.groupBy(group, "__all", "__b").agg(F.sum("__n").alias("__in")).withColumn("__before", F.sum("__in").over(upto) - F.col("__in"))
+    bucketed, totals = _bucketed_values(values, group, value)
     # Numbers of the two middle rows, from 0; the same row twice if the count is odd.
     low, high = F.floor((F.col("__all") - 1) / 2), F.floor(F.col("__all") / 2)
     middle = totals.filter((F.col("__before") <= high) & (F.col("__before") + F.col("__in") > low)).select(group, "__b", "__before")

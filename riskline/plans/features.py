@@ -69,9 +69,13 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_history_and_ratios(spark, tables_dir, applications(spark, tables_dir, True))
 
 
-def build_split_matrix(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
-    """The feature matrix with a ``split`` column, assigned before the histories are joined."""
-    return with_history_and_ratios(spark, tables_dir, stratified_split(applications(spark, tables_dir, True), KEY, LABEL, seed=seed))
+def build_split_matrix(spark: SparkSession, tables_dir: str, seed: int, labelled: DataFrame | None = None) -> DataFrame:
+    """The feature matrix with a ``split`` column, assigned before the histories are joined.
+
+    Its rows are the labelled applications, or those given as ``labelled``.
+    """
+    rows = applications(spark, tables_dir, True) if labelled is None else labelled
+    return with_history_and_ratios(spark, tables_dir, stratified_split(rows, KEY, LABEL, seed=seed))
 
 
 def build_scoring_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

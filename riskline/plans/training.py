@@ -65,9 +65,9 @@ class BoostResult:
         return self.ensemble.head(self.best_round)
 
 
-def prepare_training_data(spark: SparkSession, tables_dir: str, work: str, seed: int = SPLIT_SEED) -> TrainingData:
-    """Split, write, fit the encoding on train, encode all splits, write."""
-    split = PP.materialise(spark, FE.build_split_matrix(spark, tables_dir, seed), f"{work}/split_matrix")
+def prepare_training_data(spark: SparkSession, tables_dir: str, work: str, seed: int = SPLIT_SEED, labelled: DataFrame | None = None) -> TrainingData:
+    """Split the labelled applications, write, fit the encoding on train, encode all splits, write."""
+    split = PP.materialise(spark, FE.build_split_matrix(spark, tables_dir, seed, labelled), f"{work}/split_matrix")
     stages = PP.fit_preprocessing(split.filter(F.col("split") == "train").drop("split"))
     encoded = stages.transform(split).select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "features")
     encoded = PP.materialise(spark, encoded, f"{work}/encoded")
