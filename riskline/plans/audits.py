@@ -86,9 +86,10 @@ def fairness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_outcomes(outcomes: DataFrame) -> DataFrame:
-    """The latest report on each application whose loan has ended one way or the other: application_id, defaulted."""
+    """The latest report on each application whose loan has ended one way or the other: application_id, defaulted, observed_at."""
     latest = F.max_by("defaulted", F.struct("observed_at", "outcome_id"))
-    return outcomes.filter(F.col("defaulted").isNotNull()).groupBy("application_id").agg(latest.alias("defaulted"))
+    known = outcomes.filter(F.col("defaulted").isNotNull()).groupBy("application_id")
+    return known.agg(latest.alias("defaulted"), F.max("observed_at").alias("observed_at"))
 
 
 def score_quality(scored: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from data_paths import odd_tables, tables
 from pyspark.sql import functions as F
 
 from riskline.operators.treeshap import explain
-from riskline.plans import audits, calibration, serving, training
+from riskline.plans import audits, calibration, retraining, serving, training
 from riskline.plans import features as FE
 from riskline.plans import requests as RQ
 from riskline.streaming import requests
@@ -133,6 +133,26 @@ def test_request_scores_meet_the_latest_known_outcome(spark):
     assert (b.scored_rows, b.known_rows, b.default_rate, b.mean_probability, b.auc) == (3, 1, 0.0, 0.2, None)
 
 
+def test_retraining_learns_early_outcomes_and_is_judged_on_later_ones(spark, served, run):
+    params = training.BoostParams(max_rounds=3, patience=3, max_depth=3)
+    current, retrained = retraining.retrain(spark, tables(), params=params)
+    latest = {}
+    known = {str(r[0]) for r in spark.read.parquet(tables() + "/application_test.parquet").select("SK_ID_CURR").collect()}
+    reports = spark.read.parquet(tables() + "/request_outcomes.parquet").withColumn("early", F.col("observed_at") < "2026-10-01")
+    for r in sorted(reports.collect(), key=lambda r: (r.observed_at, r.outcome_id)):
+        if r.defaulted is not None and r.application_id in known:
+            latest[r.application_id] = r
+    early = sum(r.early for r in latest.values())
+    assert current["run_id"] == run["run_id"] != retrained["run_id"]
+    assert retrained["labelled_rows"] == current["labelled_rows"] + early
+    for row in (current, retrained):
+        assert row["holdout_rows"] == len(latest) - early
+        assert row["holdout_defaults"] == sum(r.defaulted for r in latest.values() if not r.early)
+    better = retrained["auc"] is not None and retrained["auc"] > current["auc"]
+    assert (current["promoted"], retrained["promoted"]) == (not better, better)
+    assert training.latest_bundle(spark, tables()).run_id == run["run_id"]
+
+
 def test_stream_scores_equal_batch_scores_with_and_without_history(spark, served):
     log = tempfile.mkdtemp(prefix="requests-", dir="/tmp")
     RQ.read_requests(spark, tables()).repartition(2).write.mode("overwrite").parquet(log)
