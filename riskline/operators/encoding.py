@@ -4,13 +4,14 @@ The stages run in this order: the sentinel step turns the "never employed"
 day count into NULL and keeps a flag; the missingness dropper learns which
 columns are too sparse; the encoder learns medians for numeric columns,
 ordinal codes for two-valued columns and one-hot vocabularies, with rare
-levels pooled, for the other strings. Fitting costs a few aggregate jobs
-whose results (one value per column, one row per level) are small; every
-transform is a single projection of built-in expressions, so scoring never
-shuffles and never leaves the JVM.
-
-All learned state lives in JSON string Params, so a fitted
-``PipelineModel`` saves and loads with Spark ML persistence and no pickle.
+levels pooled, for the other strings. Fitting costs a few aggregate jobs,
+of which the driver sees one value per column and the levels that get an output.
+A transform is a projection of built-in expressions, after a join with the
+pooled levels where a column has any.
+
+Learned state lives in JSON string Params, so a fitted ``PipelineModel`` saves
+and loads with Spark ML persistence and no pickle. Only the levels, of which there may
+be many, are a table in shared storage that the state names.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskline.functions.columns import EMPLOYMENT_SENTINEL
 from riskline.operators.ranking import grouped_medians
+from riskline.session import write_table
 from riskline.sources.raw import is_float, is_numeric, nan_to_null
 
 # Columns that identify a row or hold the label; never model inputs.
@@ -37,6 +39,7 @@ BINARY_COLUMNS = ("code_gender", "flag_own_car", "flag_own_realty", "emergencyst
 # Level that stands for a missing categorical value.
 UNKNOWN_LEVEL = "Unknown"
 FEATURES_COL = "features"
+LEVELS_SCHEMA = "column_name string, level string, level_rows bigint"
 
 
 def _q(name: str) -> Column:
@@ -191,36 +194,24 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         numeric = [f for f in fields if is_numeric(f.dataType) and not isinstance(f.dataType, T.BooleanType)]
 
         fills = fit_medians(dataset, numeric, self.getOrDefault(self.medianAccuracy))
-        counts = level_counts(dataset, binary, categorical)
+        levels_path = write_table(level_counts(dataset, binary, categorical), "levels")
+        counts = dataset.sparkSession.read.schema(LEVELS_SCHEMA).parquet(levels_path)
 
         binary_state = []
+        binary_rows = counts.filter(F.col("column_name").isin(binary)).collect()
         for name in binary:
-            levels = sorted((lv, n) for lv, n in counts.get(name, {}).items())
+            levels = sorted((r["level"], r["level_rows"]) for r in binary_rows if r["column_name"] == name)
             fill = min(levels, key=lambda item: (-item[1], item[0]))[0] if levels else None
             binary_state.append({"name": name, "levels": [lv for lv, _ in levels], "rows": [n for _, n in levels], "fill": fill})
 
-        cap = self.getOrDefault(self.maxCategories)
-        cat_state = []
-        for name in categorical:
-            levels = counts.get(name, {})
-            kept, pooled = split_vocabulary(levels, cap)
-            cat_state.append(
-                {
-                    "name": name,
-                    "kept": kept,
-                    "pooled": pooled,
-                    "kept_rows": [levels[lv] for lv in kept],
-                    "pooled_rows": [levels[lv] for lv in pooled],
-                }
-            )
-
         model = FeatureEncoderModel()
         model._set_state(
             {
                 "input_schema": [[f.name, _type_name(f.dataType)] for f in fields],
                 "numeric": [[f.name, fills[f.name]] for f in numeric],
                 "binary": binary_state,
-                "categorical": cat_state,
+                "categorical": fit_vocabulary(counts, categorical, self.getOrDefault(self.maxCategories)),
+                "levels": levels_path,
                 "output": self.getOrDefault(self.outputCol),
             }
         )
@@ -246,46 +237,41 @@ def fit_medians(dataset: DataFrame, numeric: list[T.StructField], accuracy: int
     return {f.name: None if found.get(i) is None else float(found[i]) for i, f in enumerate(numeric)}
 
 
-def level_counts(dataset: DataFrame, binary: list[str], categorical: list[str]) -> dict[str, dict[str, int]]:
-    """Rows per level of each string column in one grouped job.
+def level_counts(dataset: DataFrame, binary: list[str], categorical: list[str]) -> DataFrame:
+    """Rows per level of each string column in one grouped job: column_name, level, level_rows.
 
     Binary columns count their non-null values; categorical columns count
-    NULL as the level ``Unknown``. The result has one row per distinct
-    level, which the role of these columns keeps small.
+    NULL as the level ``Unknown``.
     """
-    names = binary + categorical
-    if not names:
-        return {}
     pairs = [
-        F.struct(F.lit(name).alias("c"), (_q(name) if name in binary else F.coalesce(_q(name), F.lit(UNKNOWN_LEVEL))).alias("v"))
-        for name in names
+        F.struct(F.lit(name).alias("column_name"), (_q(name) if name in binary else F.coalesce(_q(name), F.lit(UNKNOWN_LEVEL))).alias("level"))
+        for name in binary + categorical
     ]
-    long = dataset.select(F.inline(F.array(*pairs))).filter(F.col("v").isNotNull())
-    out: dict[str, dict[str, int]] = {}
-    for row in long.groupBy("c", "v").count().collect():
-        out.setdefault(row["c"], {})[row["v"]] = row["count"]
-    return out
+    long = dataset.select(F.inline(F.array(*pairs))) if pairs else dataset.sparkSession.createDataFrame([], LEVELS_SCHEMA)
+    return long.filter(F.col("level").isNotNull()).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("level_rows"))
 
 
-def split_vocabulary(levels: dict[str, int], cap: int) -> tuple[list[str], list[str]]:
-    """Kept levels (sorted) and pooled levels (sorted) of one column.
+def fit_vocabulary(levels: DataFrame, names: list[str], cap: int) -> list[dict[str, Any]]:
+    """The levels of each column that keep an output of their own, sorted, and whether others are pooled.
 
     With at most ``cap`` levels all are kept. Otherwise the ``cap - 1`` most
-    frequent are kept, the later level in sorted order winning equal counts.
+    frequent are, the later level in sorted order winning equal counts. They are
+    chosen where the counts are: no more than ``cap`` levels of a column leave the executors.
     """
-    if len(levels) <= cap:
-        return sorted(levels), []
-    by_level_desc = sorted(levels.items(), key=lambda item: item[0], reverse=True)
-    ranked = sorted(by_level_desc, key=lambda item: -item[1])
-    kept = sorted(lv for lv, _ in ranked[: cap - 1])
-    pooled = sorted(lv for lv, _ in ranked[cap - 1 :])
-    return kept, pooled
+    mine = levels.filter(F.col("column_name").isin(names))
+    sizes = {r["column_name"]: r["count"] for r in mine.groupBy("column_name").count().collect()}
+    order = Window.partitionBy("column_name").orderBy(F.desc("level_rows"), F.desc("level"))
+    kept: dict[str, list[str]] = {name: [] for name in names}
+    for row in mine.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= cap).collect():
+        if sizes[row["column_name"]] <= cap or row["rank"] < cap:
+            kept[row["column_name"]].append(row["level"])
+    return [{"name": name, "kept": sorted(kept[name]), "pooled": sizes.get(name, 0) > cap} for name in names]
 
 
 class FeatureEncoderModel(Model, _JsonState, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self):
         super().__init__()
-        self._setDefault(state=json.dumps({"input_schema": [], "numeric": [], "binary": [], "categorical": [], "output": FEATURES_COL}))
+        self._setDefault(state=json.dumps({"input_schema": [], "numeric": [], "binary": [], "categorical": [], "levels": "", "output": FEATURES_COL}))
 
     # -- fitted state, as plain Python -------------------------------------------------
 
@@ -305,6 +291,14 @@ class FeatureEncoderModel(Model, _JsonState, DefaultParamsReadable, DefaultParam
     def categorical_state(self) -> list[dict[str, Any]]:
         return self._state()["categorical"]
 
+    def levels(self, spark: SparkSession) -> DataFrame:
+        """All levels seen in fitting, with their rows; pooled levels are told from unseen ones by this table."""
+        return spark.read.schema(LEVELS_SCHEMA).parquet(self._state()["levels"])
+
+    def move_levels(self, path: str) -> None:
+        """Read the levels from a copy of their table from now on."""
+        self._set_state(self._state() | {"levels": path})
+
     def feature_names(self) -> list[tuple[str, str]]:
         """(encoded name, source column) for every output, in output order."""
         s = self._state()
@@ -324,12 +318,24 @@ class FeatureEncoderModel(Model, _JsonState, DefaultParamsReadable, DefaultParam
         missing = {name: F.lit(None).cast(type_name) for name, type_name in self.input_columns if name not in present}
         return dataset.withColumns(missing) if missing else dataset
 
+    def mark_pooled(self, dataset: DataFrame) -> DataFrame:
+        """Add a column for each categorical column with pooled levels: the row's level if it is one of them, else NULL.
+
+        A join by level, without a shuffle as long as Spark finds the levels small enough to broadcast.
+        """
+        for i, c in enumerate(self.categorical_state):
+            if c["pooled"]:
+                pooled = self.levels(dataset.sparkSession).filter((F.col("column_name") == c["name"]) & ~F.col("level").isin(c["kept"]))
+                pooled = pooled.select(F.col("level").alias(f"__pooled{i}"))
+                dataset = dataset.join(pooled, F.coalesce(_q(c["name"]), F.lit(UNKNOWN_LEVEL)) == F.col(f"__pooled{i}"), "left")
+        return dataset
+
     def encoded_exprs(self, dataset: DataFrame) -> list[Column]:
         """Array-valued expressions whose concatenation is the encoded input.
 
         Every input column is referenced once: one-hot outputs come from a
         ``transform`` over the level array, so the optimizer never copies a
-        column's expression once per level.
+        column's expression once per level. The frame has the columns of ``mark_pooled``.
         """
         s = self._state()
         types = {f.name: f.dataType for f in dataset.schema.fields}
@@ -349,22 +355,16 @@ class FeatureEncoderModel(Model, _JsonState, DefaultParamsReadable, DefaultParam
             binary.append((F.coalesce(F.array_position(levels, value), F.lit(0)) - 1).cast("double"))
         if binary:
             parts.append(F.array(*binary))
-        for c in s["categorical"]:
+        for i, c in enumerate(s["categorical"]):
             value = F.coalesce(_q(c["name"]), F.lit(UNKNOWN_LEVEL))
             kept = F.array(*[F.lit(lv) for lv in c["kept"]]) if c["kept"] else F.array().cast("array<string>")
-            pooled = F.array(*[F.lit(lv) for lv in c["pooled"]]) if c["pooled"] else None
-
-            def one_hot(v: Column, kept: Column = kept, pooled: Column | None = pooled) -> Column:
-                hot = F.transform(kept, lambda lv: (v == lv).cast("double"))
-                if pooled is None:
-                    return hot
-                return F.concat(hot, F.array(F.array_contains(pooled, v).cast("double")))
-
-            parts.append(bind(value, one_hot))
+            parts.append(bind(value, lambda v, kept=kept: F.transform(kept, lambda lv: (v == lv).cast("double"))))
+            if c["pooled"]:
+                parts.append(F.array(F.col(f"__pooled{i}").isNotNull().cast("double")))
         return parts
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        aligned = self.realign(dataset)
+        aligned = self.mark_pooled(self.realign(dataset))
         fitted = {name for name, _ in self.input_columns}
         passthrough = [c for c in dataset.columns if c not in fitted]
         output = self._state()["output"]

@@ -102,14 +102,16 @@ def binary_mode_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categorical_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot vocabulary of each categorical column, rare levels pooled."""
     model = stage(fitted_on_matrix(spark, tables_dir), FeatureEncoderModel)
-    rows = []
-    for c in model.categorical_state:
-        for position, (level, n) in enumerate(zip(c["kept"], c["kept_rows"])):
-            rows.append((c["name"], level, n, f"cat__{c['name']}_{level}", position, False))
-        for level, n in zip(c["pooled"], c["pooled_rows"]):
-            rows.append((c["name"], level, n, f"cat__{c['name']}_infrequent", len(c["kept"]), True))
-    return spark.createDataFrame(
-        rows, "column_name string, level string, level_rows bigint, output_name string, position int, pooled boolean"
+    columns = [(c["name"], c["kept"]) for c in model.categorical_state]
+    vocabulary = model.levels(spark).join(F.broadcast(spark.createDataFrame(columns, "column_name string, kept array<string>")), "column_name")
+    pooled = ~F.array_contains("kept", F.col("level"))
+    return vocabulary.select(
+        "column_name",
+        "level",
+        "level_rows",
+        F.concat(F.lit("cat__"), "column_name", F.lit("_"), F.when(pooled, "infrequent").otherwise(F.col("level"))).alias("output_name"),
+        F.when(pooled, F.size("kept")).otherwise(F.array_position("kept", F.col("level")).cast("int") - 1).alias("position"),
+        pooled.alias("pooled"),
     )
 
 

@@ -44,6 +44,10 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def encoder_of(stages: PipelineModel) -> FeatureEncoderModel:
+    return next(s for s in stages.stages if isinstance(s, FeatureEncoderModel))
+
+
 @dataclass
 class Bundle:
     """A loaded model: stages, cut ensemble, feature names and run record."""
@@ -63,7 +67,7 @@ class Bundle:
 
     @property
     def encoder(self) -> FeatureEncoderModel:
-        return next(s for s in self.stages.stages if isinstance(s, FeatureEncoderModel))
+        return encoder_of(self.stages)
 
     def round_aucs(self) -> list[float | None]:
         return json.loads(self.record.get("round_aucs") or "[]")
@@ -136,6 +140,7 @@ def gbt_ensemble(spark: SparkSession, model_path: str, feature_names: list[str])
 
 def save_bundle(spark: SparkSession, path: str, stages: PipelineModel, ensemble: Ensemble, record: dict[str, Any]) -> None:
     stages.write().overwrite().save(f"{path}/stages")
+    encoder_of(stages).levels(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/levels")
     ensemble_nodes(spark, ensemble).coalesce(1).write.mode("overwrite").parquet(f"{path}/ensemble")
     spark.createDataFrame([(json.dumps(ensemble.feature_names), json.dumps(record, default=str))], "features string, record string").coalesce(
         1
@@ -149,7 +154,9 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     record = json.loads(meta["record"])
     nodes = [r.asDict() for r in spark.read.parquet(f"{path}/ensemble").collect()]
     ensemble = ensemble_from_nodes(nodes, names, {"run_id": record.get("run_id")})
-    return Bundle(PipelineModel.load(f"{path}/stages"), ensemble, record, path)
+    stages = PipelineModel.load(f"{path}/stages")
+    encoder_of(stages).move_levels(f"{path}/levels")
+    return Bundle(stages, ensemble, record, path)
 
 
 def append_run(spark: SparkSession, log_path: str, record: dict[str, Any]) -> None:

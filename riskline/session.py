@@ -47,6 +47,13 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "riskline", tag, *parts])
 
 
+def write_table(df: DataFrame, name: str) -> str:
+    """Write a table to a new folder of shared storage and return its path."""
+    path = "/".join([shared_dir(df.sparkSession), "riskline", "tables", f"{name}-{uuid.uuid4().hex}"])
+    df.write.parquet(path)
+    return path
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder of shared storage and read it back.
 
@@ -54,9 +61,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     without recomputing what led here, and every reader sees the same rows.
     Each call has its own folder, so no earlier result is overwritten.
     """
-    path = "/".join([shared_dir(df.sparkSession), "riskline", "tables", f"{name}-{uuid.uuid4().hex}"])
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, name))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -14,7 +14,6 @@ from riskline.operators.encoding import (
     MissingnessDropper,
     SentinelReplacer,
     fit_medians,
-    split_vocabulary,
 )
 from riskline.plans import preprocessing as PP
 
@@ -85,10 +84,34 @@ def test_pooling_of_rare_levels(spark):
     assert sum(got[3]) == 0.0 and sum(got[4]) == 0.0
 
 
-def test_vocabulary_ties_go_to_later_level():
-    levels = {f"a{i:02d}": 1 for i in range(21)}
-    kept, pooled = split_vocabulary(levels, 20)
-    assert pooled == ["a00", "a01"] and len(kept) == 19
+def test_vocabulary_ties_go_to_later_level(spark):
+    df = spark.createDataFrame([(i, f"a{i:02d}") for i in range(21)], "sk_id_curr long, org string")
+    model = FeatureEncoder().fit(df)
+    (column,) = model.categorical_state
+    assert column["kept"] == [f"a{i:02d}" for i in range(2, 21)] and column["pooled"]
+    got = {r.sk_id_curr: r.features for r in model.transform(df).collect()}
+    assert [i for i in got if got[i][-1] == 1.0] == [0, 1] and all(sum(v) == 1.0 for v in got.values())
+
+
+def test_model_state_does_not_grow_with_the_levels(spark):
+    few, many = (spark.range(n).select(F.col("id").alias("sk_id_curr"), F.concat(F.lit("level"), F.format_string("%06d", "id")).alias("org")) for n in (30, 50_000))
+    sizes = [len(FeatureEncoder().fit(df).getOrDefault("state")) for df in (few, many)]
+    assert sizes[0] == sizes[1]
+
+
+def test_vocabulary_equals_plain_count(spark):
+    folder = tables("sf0.01")
+    got = {(r.column_name, r.level): tuple(r)[2:] for r in PP.categorical_vocabulary(spark, folder).collect()}
+    want = {}
+    rows = spark.read.parquet(folder + "/application_train.parquet").toPandas().rename(columns=str.lower)
+    for name in {column for column, _ in got}:
+        counts = rows[name].fillna("Unknown").value_counts().to_dict()
+        ranked = sorted(counts, key=lambda level: (counts[level], level), reverse=True)
+        kept = sorted(ranked if len(ranked) <= 20 else ranked[:19])
+        for level in ranked:
+            own = level in kept
+            want[name, level] = (counts[level], f"cat__{name}_{level if own else 'infrequent'}", kept.index(level) if own else 19, not own)
+    assert got == want and any(r[-1] for r in got.values())
 
 
 def test_pipeline_roundtrip_and_no_nulls(spark, tmp_path):
