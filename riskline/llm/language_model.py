@@ -188,7 +188,7 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -
         order = np.lexsort((contexts, tokens, shard))
         tokens, contexts, owner, shard = tokens[order], contexts[order], owner[order], shard[order]
         pairs = _starts(tokens, contexts)
-        repeats = np.diff(np.append(pairs, len(tokens))).astype(np.uint32)
+        repeats = np.diff(np.append(pairs, len(tokens)))
         bounds = np.searchsorted(shard, np.arange(shards + 1))
         pair_bounds = np.searchsorted(pairs, bounds)
         held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
@@ -205,8 +205,8 @@ def _route(batches: Iterator[pa.RecordBatch], shards: int, frequent: Frequent) -
                     "held_out": np.packbits(held_out[documents]).tobytes(),
                     "tokens": tokens[pairs[mine]].tobytes(),
                     "contexts": contexts[pairs[mine]].tobytes(),
-                    "repeats": repeats[mine].tobytes(),
-                    "owners": owners.astype(np.uint32).tobytes(),
+                    "repeats": _narrow(repeats[mine]),
+                    "owners": _narrow(owners),
                     "doc_ids": None if rows else names,  # one of a slice's rows names its documents
                 }
             )
@@ -221,9 +221,19 @@ _ROUTED = pa.schema(
 _SCORED = pa.schema([("row", pa.int64()), ("documents", pa.binary()), ("held_out", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Numbers from 0 in the fewest bytes each that hold the largest."""
+    return values.astype(np.min_scalar_type(values.max())).tobytes()
+
+
+def _widen(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     tokens, contexts = (np.frombuffer(row[name], np.uint64) for name in ("tokens", "contexts"))
-    return tokens, contexts, np.frombuffer(row["repeats"], np.uint32).astype(np.int64), np.frombuffer(row["owners"], np.uint32)
+    repeats = _widen(row["repeats"], len(tokens))
+    return tokens, contexts, repeats, _widen(row["owners"], int(repeats.sum()))
 
 
 def _shard_scores(rows: Iterator[dict], mass: float, frequent: Frequent) -> Iterator[pa.RecordBatch]:
