@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import types as T
 
-from riskline.operators.boosting import Booster, BoostParams, boost, patience_rule
+from riskline.operators.boosting import Booster, BoostParams, binned_blocks, boost, cut_points, grow, patience_rule
 from riskline.operators.treeshap import explain
 from riskline.plans import runs as RUNS
 from riskline.plans.training import draw_trials
@@ -77,3 +78,25 @@ def test_boosting_goes_on_from_its_last_round(spark):
     assert parts.aucs == whole.aucs and max(whole.aucs) > 0.8
     scores = [{tuple(r.fv): r.p for r in b.probability(validation).collect()} for b in (whole, parts)]
     assert scores[0] == scores[1]
+
+
+def test_a_round_is_a_regression_tree_of_the_gradient_at_one_job_a_level(spark):
+    rng = np.random.default_rng(5)
+    # made-up rows: few distinct values, so that every border between two may be a split
+    x = rng.integers(0, 12, size=(600, 5)).astype(float)
+    y = (x[:, 0] + x[:, 1] + 4 * rng.normal(size=600) > 14).astype(float)
+    rows = [(Vectors.dense(a.tolist()), float(b), 1.0 + 2 * float(b), 4 * (float(b) - 0.5)) for a, b in zip(x, y)]
+    table = spark.createDataFrame(rows, ["fv", "label", "w", "gradient"]).repartition(3).persist()
+    booster = Booster(BoostParams(learning_rate=0.1, max_depth=3, subsample=1.0, colsample=1.0, max_rounds=1))
+    boost([booster], table, table)
+    tree = DecisionTreeRegressor(featuresCol="fv", labelCol="gradient", weightCol="w", maxDepth=3, minInstancesPerNode=5).fit(table)
+    both = booster.probability(tree.transform(table)).select("p", "prediction").collect()
+    assert len(both) == 600 and all(abs(r.p - 1 / (1 + np.exp(-0.2 * r.prediction))) < 1e-9 for r in both)
+
+    arrays = table.select(vector_to_array("fv").alias("x"), "label", "w")
+    cuts = cut_points(arrays, 32)
+    blocks = binned_blocks(arrays, cuts, 32, [Booster(BoostParams())]).persist()
+    spark.sparkContext.setJobGroup("rounds", "ten rounds of three levels")
+    grow(blocks, [Booster(BoostParams(max_depth=3))], cuts, 5, 32, 10)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")) == 30
+    spark.sparkContext.setJobGroup("", "")
