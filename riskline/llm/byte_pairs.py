@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from riskline.llm.words import slices
 from riskline.session import ship_package, table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 CACHED_WORD_LENGTH = 64
 _NEVER = 1 << 62
 _PAIR_BITS = 20
@@ -62,6 +63,16 @@ class _EncodedWords(dict):
         return ids
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Read a rank file: a line for each token, its bytes in base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
+
+
+def token_bytes(content: bytes) -> dict[int, bytes]:
+    """The bytes of each token of a rank file: all that decoding needs, in a small part of the memory of ``BytePairs``."""
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
 class BytePairs:
     """A vocabulary of byte strings ranked by merge order; a token's id is its rank."""
 
@@ -87,8 +98,8 @@ class BytePairs:
 
     @classmethod
     def from_file(cls, content: bytes) -> BytePairs:
-        """Read a rank file: a line for each token, its bytes in base64 and its rank."""
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token})
+        """The vocabulary of a rank file."""
+        return cls(read_ranks(content))
 
     def _parts(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts that merge last into a token; None if merging its bytes never yields it."""
@@ -309,19 +320,21 @@ class EditedPiece:
         return self.vocabulary.tokens(self.last)
 
 
-_loaded: dict[str, BytePairs] = {}
+_loaded: dict[tuple[Callable, str], Any] = {}
 
 
-def _vocabulary(content: bytes) -> BytePairs:
-    """The vocabulary of a rank file, built once in each worker."""
-    key = hashlib.sha256(content).hexdigest()
+def _vocabulary(content: bytes, load: Callable[[bytes], Any]) -> Any:
+    """What ``load`` makes of a rank file, built once in each worker."""
+    key = load, hashlib.sha256(content).hexdigest()
     if key not in _loaded:
-        _loaded[key] = BytePairs.from_file(content)
+        _loaded[key] = load(content)
     return _loaded[key]
 
 
-def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str, convert: Callable[[BytePairs, pa.Array], pa.Array]) -> DataFrame:
-    """Add column ``name``, computed by the vocabulary from column ``source`` in Arrow batches."""
+def _add_column(
+    df: DataFrame, rank_file: str, source: str, name: str, kind: str, load: Callable[[bytes], Any], convert: Callable[[Any, pa.Array], pa.Array]
+) -> DataFrame:
+    """Add column ``name``, computed by the loaded vocabulary from column ``source`` in Arrow batches."""
     spark = df.sparkSession
     ship_package(spark)
     with open(rank_file, "rb") as file:
@@ -329,7 +342,7 @@ def _add_column(df: DataFrame, rank_file: str, source: str, name: str, kind: str
     kept = df.drop(name)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(content.value)
+        vocabulary = _vocabulary(content.value, load)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, convert(vocabulary, batch.column(source))], [*batch.schema.names, name])
 
@@ -347,10 +360,10 @@ def _encoded(vocabulary: BytePairs, column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def _decoded(vocabulary: BytePairs, column: pa.Array) -> pa.Array:
+def _decoded(tokens: dict[int, bytes], column: pa.Array) -> pa.Array:
     ids, sizes = column.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(column).to_pylist()
     ends = np.cumsum([size or 0 for size in sizes]).tolist()
-    return pa.array([None if size is None else vocabulary.decode(ids[end - size : end].tolist()) for end, size in zip(ends, sizes)], pa.binary())
+    return pa.array([None if size is None else b"".join(map(tokens.__getitem__, ids[end - size : end].tolist())) for end, size in zip(ends, sizes)], pa.binary())
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -359,12 +372,12 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     A null or empty text has no tokens. ``rank_file`` is read by Spark's driver
     and broadcast; its size is that of a vocabulary, whatever the corpus.
     """
-    return _add_column(docs, rank_file, "text", "ids", "array<int>", _encoded)
+    return _add_column(docs, rank_file, "text", "ids", "array<int>", BytePairs.from_file, _encoded)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Decode column ``ids``: adds ``decoded`` (binary), in place of any such column. Null gives null."""
-    return _add_column(encoded, rank_file, "ids", "decoded", "binary", _decoded)
+    return _add_column(encoded, rank_file, "ids", "decoded", "binary", token_bytes, _decoded)
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from data_paths import odd_tables
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskline.llm import byte_pairs
 from riskline.llm.byte_pairs import SPLIT_PATTERN, BytePairs, EditedPiece, decode_ids, encode_texts, tokenised_documents
 
 FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
@@ -76,3 +78,11 @@ def test_odd_rows(corpus):
     assert sorted(len(r.ids) for r in got) == [0, 0, 2, 2, 100_001]
     assert all(bytes(r.decoded).decode() == (r.text or "") and r.n == 1 for r in got)
     assert encode_texts(docs.limit(0), rank_file()).count() == 0
+
+
+def test_decoding_builds_no_tables_for_encoding(monkeypatch):
+    # made-up vocabulary of two letters and their pair
+    monkeypatch.setattr(BytePairs, "__init__", None)
+    tokens = byte_pairs._vocabulary(b"YQ== 0\nYg== 1\nYWI= 2\n", byte_pairs.token_bytes)
+    assert tokens == {0: b"a", 1: b"b", 2: b"ab"}
+    assert byte_pairs._decoded(tokens, pa.array([[2, 0], None, []])).to_pylist() == [b"aba", None, b""]
