@@ -29,8 +29,10 @@ from riskline.llm.words import slices
 from riskline.session import ship_package, table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 CACHED_WORD_LENGTH = 64
+# Pieces that are encoded together; the arrays for them take some hundred bytes for each byte of text.
+PIECES_AT_ONCE = 10_000
 _NEVER = 1 << 62
 _PAIR_BITS = 20
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -129,14 +131,18 @@ class BytePairs:
         self._spines[token] = spine
         return spine
 
+    def _compare(self, before: int | None, token: int) -> bool:
+        """``fits`` without a memory."""
+        a, b = ((), ()) if before is None else self._spine(before), self._spine(token)
+        return a is not None and b is not None and not any(
+            (rank := self.ranks.get(x + y, _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER for x, x_ends in a[1] for y, y_ends in b[0]
+        )
+
     def fits(self, before: int | None, token: int) -> bool:
         """Whether a token can stand behind another, or first: no merge across their border comes before the merges that form them."""
         known = self._fits.get((before, token))
         if known is None:
-            a, b = ((), ()) if before is None else self._spine(before), self._spine(token)
-            known = a is not None and b is not None and not any(
-                (rank := self.ranks.get(x + y, _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER for x, x_ends in a[1] for y, y_ends in b[0]
-            )
+            known = self._compare(before, token)
             if len(self._fits) > CACHED_WORDS:
                 self._fits.clear()
             self._fits[before, token] = known
@@ -176,7 +182,7 @@ class BytePairs:
         if len(new):
             _, at, same = np.unique(pair[new], return_index=True, return_inverse=True)
             asked = zip(before[new[at]].tolist(), token[new[at]].tolist())
-            fit = np.array([self.fits(None if a < 0 else a, b) for a, b in asked])
+            fit = np.array([self._compare(None if a < 0 else a, b) for a, b in asked])
             answer[new] = pair[new] * 2 + fit[same]
             self._answers[slot[new]] = answer[new]
         return answer & 1 == 1
@@ -235,7 +241,10 @@ class BytePairs:
             new = words
         parts = {word: _SPLIT.findall(" " + word) for word in new if len(word) <= CACHED_WORD_LENGTH and _SOLID.match(word)}
         pieces = list(set(chain.from_iterable(parts.values())))
-        ids = dict(zip(pieces, self.encode_pieces([piece.encode() for piece in pieces])))
+        ids = {}
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[at : at + PIECES_AT_ONCE]
+            ids.update(zip(some, self.encode_pieces([piece.encode() for piece in some])))
         for word, of_word in parts.items():
             self._words[word] = b"".join(map(ids.__getitem__, of_word))
 
@@ -347,7 +356,7 @@ def _add_column(
             yield pa.RecordBatch.from_arrays([*batch.columns, convert(vocabulary, batch.column(source))], [*batch.schema.names, name])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return rows(slices(batches, source) if source != "ids" else batches)
+        return rows(slices(batches, source))
 
     return kept.mapInArrow(cut, f"{kept.schema.toDDL()}, {name} {kind}" if kept.columns else f"{name} {kind}")
 

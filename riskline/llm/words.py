@@ -49,12 +49,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``max_bytes`` of text, or one row."""
+def _sizes(column: pa.Array) -> pa.Array:
+    """Bytes of each text, or of each list of 32-bit numbers."""
+    return pc.multiply(pc.list_value_length(column), 4) if pa.types.is_nested(column.type) else pc.binary_length(column)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``max_bytes`` in a column of texts or of lists of 32-bit numbers, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(_sizes(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0

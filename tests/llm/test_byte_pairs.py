@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm import byte_pairs
 from riskline.llm.byte_pairs import SPLIT_PATTERN, BytePairs, EditedPiece, decode_ids, encode_texts, tokenised_documents
+from riskline.llm.words import slices
 
 FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 
@@ -86,3 +87,20 @@ def test_decoding_builds_no_tables_for_encoding(monkeypatch):
     tokens = byte_pairs._vocabulary(b"YQ== 0\nYg== 1\nYWI= 2\n", byte_pairs.token_bytes)
     assert tokens == {0: b"a", 1: b"b", 2: b"ab"}
     assert byte_pairs._decoded(tokens, pa.array([[2, 0], None, []])).to_pylist() == [b"aba", None, b""]
+
+
+def test_memory_follows_neither_the_batch_nor_the_words_in_it(monkeypatch):
+    # made-up vocabulary of two letters and their pair
+    vocabulary = BytePairs({b"a": 0, b"b": 1, b"ab": 2, b" ": 3})
+    sizes, encode = [], vocabulary.encode_pieces
+    monkeypatch.setattr(vocabulary, "encode_pieces", lambda pieces: sizes.append(len(pieces)) or encode(pieces))
+    monkeypatch.setattr(byte_pairs, "PIECES_AT_ONCE", 5)
+    words = [f"{n:b}".replace("0", "a").replace("1", "b") for n in range(1, 33)]
+    vocabulary.learn([" ".join(words)])
+    assert len(sizes) == 7 and max(sizes) == 5
+    assert vocabulary.encode(" ".join(words[:3])) == [1, 3, 1, 0, 3, 1, 1]
+
+    ids = pa.array([[1] * 10, None, [2] * 10, [], [0] * 10], pa.list_(pa.int32()))
+    parts = list(slices(iter([pa.RecordBatch.from_arrays([ids], ["ids"])]), "ids", 80))
+    assert [part.num_rows for part in parts] == [4, 1]
+    assert pa.concat_arrays([part.column("ids") for part in parts]).equals(ids)
