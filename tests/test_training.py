@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import types as T
 
+from riskline.operators import boosting
 from riskline.operators.boosting import Booster, BoostParams, binned_blocks, boost, cut_points, grow, patience_rule
 from riskline.operators.treeshap import explain
 from riskline.plans import runs as RUNS
@@ -100,3 +101,32 @@ def test_a_round_is_a_regression_tree_of_the_gradient_at_one_job_a_level(spark):
     grow(blocks, [Booster(BoostParams(max_depth=3))], cuts, 5, 32, 10)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")) == 30
     spark.sparkContext.setJobGroup("", "")
+
+
+def test_runs_over_a_small_table_are_one_job_with_the_same_trees(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    # made-up rows: the label follows two of five inputs
+    x = rng.integers(0, 40, size=(900, 5)).astype(float)
+    y = (x[:, 0] + x[:, 1] + 9 * rng.normal(size=900) > 45).astype(float)
+    table = spark.createDataFrame([(Vectors.dense(a.tolist()), float(b), 1.0 + 2 * float(b)) for a, b in zip(x, y)], ["fv", "label", "w"])
+    train, validation = table.limit(600).repartition(3).persist(), table.exceptAll(table.limit(600)).select("fv", "label").persist()
+    assert (train.count(), validation.count()) == (600, 300)
+    drawn = [BoostParams(learning_rate=0.1, max_depth=depth, max_rounds=25, patience=6, seed=depth) for depth in (2, 4, 5)]
+
+    def fit():
+        boosters = [Booster(params) for params in drawn]
+        spark.sparkContext.setJobGroup("fit", "three runs")
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit"))
+        boost(boosters, train, validation)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) - before
+        spark.sparkContext.setJobGroup("", "")
+        return boosters, jobs
+
+    alone, few = fit()
+    monkeypatch.setattr(boosting, "SMALL_TABLE", 0)
+    together, many = fit()
+    assert few < 20 < many
+    for a, b in zip(alone, together):
+        assert [t.feature for t in a.trees] == [t.feature for t in b.trees] and len(a.trees) > 5
+        assert np.allclose(a.aucs, b.aucs, atol=1e-12)
+        assert all(np.allclose(s.value, t.value) and np.allclose(s.cover, t.cover) for s, t in zip(a.trees, b.trees))
