@@ -32,7 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS = 100_000
 CACHED_WORD_LENGTH = 64
 # Pieces that are encoded together; the arrays for them take some hundred bytes for each byte of text.
-PIECES_AT_ONCE = 10_000
+PIECES_AT_ONCE = 5_000
+# Bytes of texts or ids that a worker handles at once.
+BYTES_AT_ONCE = 1 << 20
 _NEVER = 1 << 62
 _PAIR_BITS = 20
 _SPLIT = regex.compile(SPLIT_PATTERN)
@@ -48,7 +50,7 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _EncodedWords(dict):
-    """Encodings of words with the space before them, as packed 32-bit ids; started afresh when full."""
+    """Encodings of words with the space before them, as packed 32-bit ids."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
@@ -64,6 +66,13 @@ class _EncodedWords(dict):
             self[word] = ids
         return ids
 
+    def make_room(self, used: list[str], n_new: int) -> None:
+        """Before ``n_new`` words come in, drop those that aren't in ``used`` if all would be too many."""
+        if len(self) + n_new > CACHED_WORDS:
+            kept = {word: self[word] for word in used}
+            self.clear()
+            self.update(kept)
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Read a rank file: a line for each token, its bytes in base64 and its rank."""
@@ -89,6 +98,13 @@ class BytePairs:
         edges = np.fromiter((number[begin[:-1]] * 256 + begin[-1] for begin in self._begins), np.int64, len(self._begins))
         order = np.argsort(edges)
         self._edges, self._below = edges[order], order + 1
+        # The nodes of single bytes and of pairs of bytes, or -1: most walks end soon.
+        self._firsts, self._seconds = np.full(256, -1), np.full(1 << 16, -1, np.int32)
+        for begin, node in number.items():
+            if len(begin) == 1:
+                self._firsts[begin[0]] = node
+            elif len(begin) == 2:
+                self._seconds[begin[0] * 256 + begin[1]] = node
         self._token_at = np.fromiter(chain([-1], self._begins.values()), np.int64, len(number))
         self._sizes = np.zeros(max(self.bytes_of) + 1, np.int64)
         self._sizes[list(self.bytes_of)] = list(map(len, self.bytes_of.values()))
@@ -114,28 +130,28 @@ class BytePairs:
         return tuple(parts)
 
     def _spine(self, token: int) -> tuple | None:
-        """Parts on a token's left and right edge over its merge history, each with the rank of the merge that ends it."""
+        """Parts on a token's left edge over its merge history and the ranks of the merges that end them, then those on its right edge."""
         if token in self._spines:
             return self._spines[token]
         text = self.bytes_of[token]
-        left = right = ((text, _NEVER),)
-        spine = (left, right)
+        spine = ((text,), (_NEVER,), (text,), (_NEVER,))
         if len(text) > 1:
             parts = self._parts(text)
             below = parts and [self._spine(self.ranks[p]) for p in parts]
             if not below or None in below:
                 spine = None
             else:
-                edge = lambda side: tuple((part, min(rank, token)) for part, rank in side)
-                spine = (left + edge(below[0][0]), right + edge(below[1][1]))
+                ends = lambda ranks: (_NEVER, *(min(rank, token) for rank in ranks))
+                (parts, ranks, _, _), (_, _, parts_right, ranks_right) = below
+                spine = ((text, *parts), ends(ranks), (text, *parts_right), ends(ranks_right))
         self._spines[token] = spine
         return spine
 
     def _compare(self, before: int | None, token: int) -> bool:
         """``fits`` without a memory."""
-        a, b = ((), ()) if before is None else self._spine(before), self._spine(token)
+        a, b = ((),) * 4 if before is None else self._spine(before), self._spine(token)
         return a is not None and b is not None and not any(
-            (rank := self.ranks.get(x + y, _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER for x, x_ends in a[1] for y, y_ends in b[0]
+            (rank := self.ranks.get(x + y, _NEVER)) < x_ends and rank <= y_ends and rank < _NEVER for x, x_ends in zip(a[2], a[3]) for y, y_ends in zip(b[0], b[1])
         )
 
     def fits(self, before: int | None, token: int) -> bool:
@@ -195,19 +211,25 @@ class BytePairs:
         first, stop = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes)
         place = np.arange(len(text)) - first
         # Walk down the tree from every byte and note the tokens on the way.
-        start = end = np.arange(len(text))
-        node, found = np.zeros(len(text), np.int64), [np.zeros((3, 0), np.int64)]
+        start, node, size, found = np.arange(len(text)), self._firsts[text], 1, []
         while len(start):
-            edge = node * 256 + text[end]
-            at = np.minimum(np.searchsorted(self._edges, edge), len(self._edges) - 1)
-            there = self._edges[at] == edge
-            start, end, node = start[there], end[there] + 1, self._below[at[there]]
+            there = node >= 0
+            start, node = start[there], node[there]
             token = self._token_at[node]
-            found.append(np.stack([start, end, token])[:, token >= 0])
-            more = end < stop[start]
-            start, end, node = start[more], end[more], node[more]
-        found = np.concatenate(found, axis=1)
-        found = found[:, np.argsort(place[found[0]], kind="stable")]
+            whole = token >= 0
+            found.append(np.stack([start[whole], start[whole] + size, token[whole]]))
+            more = start + size < stop[start]
+            start, node, size = start[more], node[more], size + 1
+            if size == 2:
+                node = self._seconds[text[start].astype(np.int64) * 256 + text[start + 1]]
+            else:
+                edge = node * 256 + text[start + size - 1]
+                at = np.minimum(np.searchsorted(self._edges, edge), len(self._edges) - 1)
+                node = np.where(self._edges[at] == edge, self._below[at], -1)
+        found = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        # Few places, so the stable sort of small integers is a fast one.
+        order = np.argsort(place[found[0]].astype(np.min_scalar_type(int(sizes.max(initial=0)))), kind="stable")
+        found = found[:, order]
         bounds = np.searchsorted(place[found[0]], np.arange(int(sizes.max(initial=0)) + 1))
         last = np.full(len(text), -1)
         for a, b in zip(bounds[:-1], bounds[1:]):  # tokens that start at the same place of their pieces
@@ -235,18 +257,18 @@ class BytePairs:
     def learn(self, texts: list[str]) -> None:
         """Encode the words that are new in these texts together, many times faster than one by one, and remember them."""
         words = set(chain.from_iterable(text.split(" ") for text in texts))
-        new = words - self._words.keys()
-        if len(self._words) + len(new) > CACHED_WORDS:
-            self._words.clear()
-            new = words
-        parts = {word: _SPLIT.findall(" " + word) for word in new if len(word) <= CACHED_WORD_LENGTH and _SOLID.match(word)}
-        pieces = list(set(chain.from_iterable(parts.values())))
-        ids = {}
-        for at in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[at : at + PIECES_AT_ONCE]
-            ids.update(zip(some, self.encode_pieces([piece.encode() for piece in some])))
-        for word, of_word in parts.items():
-            self._words[word] = b"".join(map(ids.__getitem__, of_word))
+        new = [word for word in words - self._words.keys() if len(word) <= CACHED_WORD_LENGTH and _SOLID.match(word)]
+        self._words.make_room(list(words & self._words.keys()), len(new))
+        # The pattern cuts before every word, and only the first piece of a word has a space.
+        pieces = _SPLIT.findall(" " + " ".join(new)) if new else []
+        known: dict[str, bytes] = dict.fromkeys(pieces)
+        distinct = list(known)
+        for at in range(0, len(distinct), PIECES_AT_ONCE):
+            some = distinct[at : at + PIECES_AT_ONCE]
+            known.update(zip(some, self.encode_pieces([piece.encode() for piece in some])))
+        ids = list(map(known.__getitem__, pieces))
+        starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
+        self._words.update((word, ids[a] if b - a == 1 else b"".join(ids[a:b])) for word, a, b in zip(new, starts, [*starts[1:], len(pieces)]))
 
     def tokens(self, last: list[int]) -> list[int]:
         """Read the encoding off the last tokens, from the end to the start."""
@@ -333,9 +355,10 @@ _loaded: dict[tuple[Callable, str], Any] = {}
 
 
 def _vocabulary(content: bytes, load: Callable[[bytes], Any]) -> Any:
-    """What ``load`` makes of a rank file, built once in each worker."""
+    """What ``load`` makes of a rank file. A worker keeps the last one only: Spark hands the same workers to encoding and decoding in turn."""
     key = load, hashlib.sha256(content).hexdigest()
     if key not in _loaded:
+        _loaded.clear()
         _loaded[key] = load(content)
     return _loaded[key]
 
@@ -356,7 +379,7 @@ def _add_column(
             yield pa.RecordBatch.from_arrays([*batch.columns, convert(vocabulary, batch.column(source))], [*batch.schema.names, name])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return rows(slices(batches, source))
+        return rows(slices(batches, source, BYTES_AT_ONCE))
 
     return kept.mapInArrow(cut, f"{kept.schema.toDDL()}, {name} {kind}" if kept.columns else f"{name} {kind}")
 

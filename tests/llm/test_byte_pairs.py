@@ -104,3 +104,23 @@ def test_memory_follows_neither_the_batch_nor_the_words_in_it(monkeypatch):
     parts = list(slices(iter([pa.RecordBatch.from_arrays([ids], ["ids"])]), "ids", 80))
     assert [part.num_rows for part in parts] == [4, 1]
     assert pa.concat_arrays([part.column("ids") for part in parts]).equals(ids)
+
+
+def test_a_worker_keeps_one_vocabulary():
+    # made-up vocabulary of two letters
+    content = b"YQ== 0\nYg== 1\n"
+    for load in (BytePairs.from_file, byte_pairs.token_bytes):
+        assert byte_pairs._vocabulary(content, load) is byte_pairs._vocabulary(content, load)
+        assert len(byte_pairs._loaded) == 1
+
+
+def test_words_that_recur_are_encoded_once(monkeypatch):
+    # made-up vocabulary of two letters and a space
+    vocabulary = BytePairs({b"a": 0, b"b": 1, b" ": 2})
+    asked, encode = [], vocabulary.encode_pieces
+    monkeypatch.setattr(vocabulary, "encode_pieces", lambda pieces: asked.extend(pieces) or encode(pieces))
+    monkeypatch.setattr(byte_pairs, "CACHED_WORDS", 3)
+    for text in ("a b", "a ab", "a ba", "a bb"):
+        vocabulary.learn([text])
+        assert vocabulary.encode(text) == [{"a": 0, "b": 1, " ": 2}[c] for c in text]
+    assert asked.count(b" a") == 1 and len(vocabulary._words) <= 3
