@@ -13,10 +13,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import types as T
 
 from riskline.operators import boosting
-from riskline.operators.boosting import Booster, BoostParams, binned_blocks, boost, cut_points, grow, patience_rule
+from riskline.operators.boosting import Block, Booster, BoostParams, Growth, binned_blocks, boost, cut_points, grow, histogram, patience_rule
 from riskline.operators.treeshap import explain
 from riskline.plans import runs as RUNS
-from riskline.plans.training import draw_trials
+from riskline.plans.training import TrainingData, cached_splits, draw_trials
 
 
 def test_converted_ensemble_reproduces_mllib(spark):
@@ -130,3 +130,28 @@ def test_runs_over_a_small_table_are_one_job_with_the_same_trees(spark, monkeypa
         assert [t.feature for t in a.trees] == [t.feature for t in b.trees] and len(a.trees) > 5
         assert np.allclose(a.aucs, b.aucs, atol=1e-12)
         assert all(np.allclose(s.value, t.value) and np.allclose(s.cover, t.cover) for s, t in zip(a.trees, b.trees))
+
+
+def test_sums_of_two_valued_features_are_those_of_counting_by_bin():
+    rng = np.random.default_rng(3)
+    # made-up bins: two-valued features between others, one of them constant
+    bins = np.stack([rng.integers(0, most, 500) for most in (32, 2, 7, 1, 2)]).astype(np.uint8)
+    label = rng.integers(0, 2, 500).astype(float)
+    block = Block((0, 0), bins, label, 1 + 2.5 * label, rng.normal(size=(1, 500)))
+    growth = Growth(BoostParams(), 0)
+    best = np.array([[1.0, 0, 15, *np.ones(3) * 500, *np.ones(3) * 250]])
+    for _ in range(2):
+        counted, mixed = (histogram(block, block.margins[0], [], growth, growth.walk(), 32, marks) for marks in (None, np.array([False, True, False, True, True])))
+        assert counted[:, 0].sum() > 0 and np.array_equal(counted[:, 0], mixed[:, 0]) and np.allclose(counted, mixed)
+        growth.split(best, {0: np.arange(31.0)})
+    assert len(growth.open) == 2
+
+
+def test_training_rows_are_dealt_out_so_that_no_core_waits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    columns = ["'train' AS split", "array(double(id)) AS features", "int(id % 2) AS target"]
+    encoded = spark.range(0, 10_000 * cores, 1, cores + 1).selectExpr(*columns)
+    data = TrainingData(encoded, None, ["a"], {"train": 10_000 * cores, "validation": 0, "test": 0}, {"train": 5_000 * cores}, 1.0)
+    with cached_splits(data) as (train, _):
+        sizes = train.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == cores and max(sizes) - min(sizes) <= cores + 1
